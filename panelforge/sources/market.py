@@ -229,16 +229,33 @@ class MarketTables:
     """Lazily cleaned market panels read from one folder of raw feeds.
 
     Each property builds a DataFrame plan; nothing is computed until an action
-    runs.  Clean panels are shared by every factor computed from one instance.
+    runs.  ``received_until`` restricts the bar feeds to deliveries received
+    at or before that instant, which reproduces what the store saw at that
+    time; ``received_after`` keeps only the later deliveries.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, benchmark: str = DEFAULT_BENCHMARK):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        benchmark: str = DEFAULT_BENCHMARK,
+        received_until=None,
+        received_after=None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.benchmark = benchmark
+        self.received_until = received_until
+        self.received_after = received_after
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, table)
+        df = read_raw(self.spark, self.data_dir, table)
+        if "recv_ts" in df.columns:
+            if self.received_until is not None:
+                df = df.where(F.col("recv_ts") <= F.lit(self.received_until))
+            if self.received_after is not None:
+                df = df.where(F.col("recv_ts") > F.lit(self.received_after))
+        return df
 
     @property
     def day_bars(self) -> DataFrame:
