@@ -239,7 +239,7 @@ TIDE_FACTOR_SQL = {
 
 SESSION_PEAK_SQL = (
     f"WITH {CLEAN_TABLES},\n{SESSION_CHAIN}\n"
-    "SELECT symbol, trade_date, CAST(k AS INTEGER) AS k, CAST(round(CAST(pk_p AS DECIMAL(38, 12)), 6) AS DOUBLE) + 0e0 AS peak_close FROM tide"
+    "SELECT symbol, trade_date, CAST(k AS INTEGER) AS k, pk_p AS peak_close FROM tide"
 )
 
 SESSION_TROUGHS_SQL = (

@@ -39,14 +39,14 @@ def write_clean_table(df: DataFrame, path: str, keys: list[str], by_month: bool
     return df.sparkSession.read.parquet(path).select(*cols)
 
 
-def load_daily_bars(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def load_daily_bars(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Clean daily bars, one per ``(symbol, trade_date)``, published as a table."""
     clean = clean_daily_bars(read_raw(spark, data_dir, "stock_day_bar"))
     table = write_clean_table(clean, fresh_folder(spark, "day_bars"), ["symbol", "trade_date"])
     return present(table, digits)
 
 
-def load_minute_bars(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def load_minute_bars(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Clean minute bars with invalid bars quarantined, published as tables."""
     raw = read_raw(spark, data_dir, "stock_min_bar")
     root = fresh_folder(spark, "minute_bars")
@@ -57,14 +57,14 @@ def load_minute_bars(spark: SparkSession, data_dir: str, digits: int | None = 6)
     return present(table, digits)
 
 
-def load_daily_basic(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def load_daily_basic(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """Clean daily fundamentals keyed by normalised symbol, published as a table."""
     clean = clean_daily_basic(read_raw(spark, data_dir, "stock_daily_basic"))
     table = write_clean_table(clean, fresh_folder(spark, "daily_basic"), ["symbol", "trade_date"])
     return present(table, digits)
 
 
-def load_benchmark_index(spark: SparkSession, data_dir: str, digits: int | None = 6) -> DataFrame:
+def load_benchmark_index(spark: SparkSession, data_dir: str, digits: int | None = None) -> DataFrame:
     """The benchmark index series, one row per trading day present."""
     return present(MarketTables(spark, data_dir).benchmark_index, digits)
 

@@ -29,12 +29,17 @@ def shared_keys(left: DataFrame, right: DataFrame, candidates: Sequence[str] = S
     return [k for k in candidates if k in left.columns and k in right.columns]
 
 
+def _in_left_order(joined: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left columns first, in their order, then the right side's non-key columns."""
+    return joined.select(*left.columns, *[c for c in right.columns if c not in keys])
+
+
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Left join on ``keys`` (default: the standard keys both sides declare)."""
     keys = list(keys) if keys is not None else shared_keys(left, right)
     if not keys:
         raise ValueError("the two sides share no key")
-    return left.join(right, keys, "left")
+    return _in_left_order(left.join(right, keys, "left"), left, right, keys)
 
 
 def join_daily_panels(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -54,7 +59,8 @@ def join_benchmark(left: DataFrame, series: DataFrame) -> DataFrame:
 
     The series is broadcast: it holds at most one row per calendar day.
     """
-    return left.join(F.broadcast(series), "trade_date", "left")
+    joined = left.join(F.broadcast(series), "trade_date", "left")
+    return _in_left_order(joined, left, series, ["trade_date"])
 
 
 def join_minute_panels(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def join_chain(spine: DataFrame, steps: Sequence[JoinStep]) -> DataFrame:
     def step(acc: DataFrame, s: JoinStep) -> DataFrame:
         keys = shared_keys(acc, s.frame)
         right = F.broadcast(s.frame) if s.broadcast else s.frame
-        return acc.join(right, keys, "left")
+        return _in_left_order(acc.join(right, keys, "left"), acc, s.frame, keys)
 
     return reduce(step, steps, spine)
 

@@ -64,13 +64,17 @@ def latest_per_symbol(df: DataFrame, date: str = "trade_date", key: str = "symbo
     ).select(*df.columns)
 
 
-def present(df: DataFrame, digits: int | None = 6) -> DataFrame:
-    """Round double columns for reporting; ``digits=None`` keeps full precision."""
+def present(df: DataFrame, digits: int | None = 6, columns: Sequence[str] | None = None) -> DataFrame:
+    """Round computed double columns for reporting.
+
+    ``columns`` names the columns to round (default: every double column);
+    values carried unchanged from the input should be left out so that they
+    stay bit-identical.  ``digits=None`` keeps full precision.
+    """
     if digits is None:
         return df
+    doubles = {f.name for f in df.schema.fields if f.dataType.typeName() == "double"}
+    chosen = doubles if columns is None else doubles & set(columns)
     return df.select(
-        *[
-            report_round(F.col(f.name), digits).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
-            for f in df.schema.fields
-        ]
+        *[report_round(F.col(c), digits).alias(c) if c in chosen else F.col(c) for c in df.columns]
     )

@@ -137,3 +137,42 @@ def rolling_stat_across_sessions(
         return [{n: f(as_column(value)).over(frame) for n, f in stats.items()}]
 
     return across_sessions(bars, stages, halo=rows - 1, chunk_rows=chunk_rows)
+
+
+def rolling_apply(
+    bars: DataFrame,
+    value: ColumnLike,
+    aggregate: Callable[[Column], Column],
+    rows: int,
+    min_periods: int,
+    out: str,
+    finish: Callable[[Column], Column] | None = None,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Any aggregate over each symbol's last ``rows`` bars, across sessions.
+
+    ``aggregate`` maps a column to an aggregate column: a built-in such as
+    ``F.avg`` or ``F.collect_list``, or a grouped-agg ``pandas_udf`` for
+    arbitrary Python; ``finish`` optionally maps the framed result, e.g. an
+    array reduction over the collected values.  Parameters are bound by
+    closing over them.  The result is NULL where the frame holds fewer than
+    ``min_periods`` non-NULL values.
+    """
+
+    def stages(window: WindowSpec, pos: Column) -> list[dict[str, Column]]:
+        frame = window.rowsBetween(1 - rows, 0)
+        v = as_column(value)
+        framed = aggregate(v).over(frame)
+        result = finish(framed) if finish is not None else framed
+        return [{out: F.when(F.count(v).over(frame) >= min_periods, result)}]
+
+    return across_sessions(bars, stages, halo=rows - 1, chunk_rows=chunk_rows)
+
+
+def sorted_median(values: ColumnLike) -> Column:
+    """Median of an array (NULLs ignored); the mean of the two middle values for an even count."""
+    s = F.array_sort(F.filter(as_column(values), lambda x: x.isNotNull()))
+    n = F.size(s)
+    lower = F.element_at(s, F.floor((n + 1) / 2).cast("int"))
+    upper = F.element_at(s, F.floor(n / 2).cast("int") + 1)
+    return F.when(n > 0, (lower + upper) / F.lit(2.0))
