@@ -38,7 +38,7 @@ from panelforge.operators.reshape import (
     to_long_format as long_format,
     union_factors as stack,
 )
-from panelforge.operators.risk import across_sessions, rolling_apply as apply_rolling, sorted_median
+from panelforge.operators.risk import across_sessions, rolling_apply_pandas
 from panelforge.operators.timeseries import by_session, previous_value as prev, rolling_sum as roll_sum
 from panelforge.operators.timeseries import rolling_mean as roll_mean, rolling_std as roll_std
 from panelforge.operators.timeseries import shift_rows as shift
@@ -244,7 +244,7 @@ def custom_session_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median close over the last 60 bars across sessions, with at least 30 observations."""
     bars = _tables(spark, data_dir).minute_bars.select("symbol", "trade_date", "trade_time", "close")
-    out = apply_rolling(bars, "close", F.collect_list, 60, 30, "med60", finish=sorted_median)
+    out = rolling_apply_pandas(bars, "close", lambda r: r.median(), 60, 30, "med60")
     return present(out.select("symbol", "trade_date", "trade_time", "med60"))
 
 

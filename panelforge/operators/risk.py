@@ -24,7 +24,8 @@ from panelforge.functions.columns import ColumnLike, as_column, clip_values, fil
 from panelforge.functions.normal import normal_cvar_multiplier, normal_var_multiplier
 from panelforge.operators.timeseries import by_session
 
-DEFAULT_CHUNK_ROWS = 65536
+# Bars per cross-session chunk; the halo adds a few hundred copies to each.
+DEFAULT_CHUNK_ROWS = 16384
 
 
 def with_symbol_positions(bars: DataFrame) -> DataFrame:
@@ -43,6 +44,23 @@ def with_symbol_positions(bars: DataFrame) -> DataFrame:
     ).drop("_offset")
 
 
+def chunked_with_halo(bars: DataFrame, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Number bars along each symbol's series and assign chunks with halos.
+
+    Adds ``pos``, ``_chunk`` and ``_copy``: rows with ``_copy = 1`` are the
+    halo copies of the last ``halo`` bars of the previous chunk.
+    """
+    if chunk_rows <= halo:
+        raise ValueError("chunk_rows must exceed halo")
+    numbered = with_symbol_positions(bars)
+    pos = F.col("pos")
+    in_halo_zone = (pos % chunk_rows) >= (chunk_rows - halo)
+    copies = F.when(in_halo_zone, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return numbered.withColumn("_copy", F.explode(copies)).withColumn(
+        "_chunk", F.floor(pos / chunk_rows).cast("long") + F.col("_copy")
+    )
+
+
 def across_sessions(
     bars: DataFrame,
     stages: Callable[[WindowSpec, Column], list[dict[str, Column]]],
@@ -57,21 +75,45 @@ def across_sessions(
     ``pos``, not ``row_number``, since a chunk starts mid-series.  ``halo``
     must cover the deepest total look-back of all stages.
     """
-    if chunk_rows <= halo:
-        raise ValueError("chunk_rows must exceed halo")
-    numbered = with_symbol_positions(bars)
-    pos = F.col("pos")
-    in_halo_zone = (pos % chunk_rows) >= (chunk_rows - halo)
-    copies = F.when(in_halo_zone, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    out = numbered.withColumn("_copy", F.explode(copies)).withColumn(
-        "_chunk", F.floor(pos / chunk_rows).cast("long") + F.col("_copy")
-    )
+    out = chunked_with_halo(bars, halo, chunk_rows)
     window = Window.partitionBy("symbol", "_chunk").orderBy("pos")
-    for stage in stages(window, pos):
+    for stage in stages(window, F.col("pos")):
         out = out.select("*", *[c.alias(n) for n, c in stage.items()])
     return out.where(F.col("_copy") == 0).drop("_copy", "_chunk")
 
 
+def rolling_apply_pandas(
+    bars: DataFrame,
+    value: str,
+    reducer: Callable,
+    rows: int,
+    min_periods: int,
+    out: str,
+    keys: tuple[str, ...] = ("symbol", "trade_date", "trade_time"),
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Any pandas rolling reduction over each symbol's last ``rows`` bars.
+
+    ``reducer`` receives a ``pandas`` ``Rolling`` object (window ``rows``,
+    ``min_periods`` non-NULL values) and returns a Series, e.g.
+    ``lambda r: r.median()``.  Each ``(symbol, chunk)`` group, at most
+    ``chunk_rows + rows - 1`` bars, is reduced in one Arrow batch by
+    ``applyInPandas``; halo rows feed the frames and are then dropped.
+    """
+    staged = chunked_with_halo(bars.select(*keys, value), rows - 1, chunk_rows)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in bars.select(*keys).schema.fields)
+    schema = f"{schema}, {out} double"
+
+    def per_chunk(pdf):
+        pdf = pdf.sort_values("pos")
+        series = pdf[value].astype("float64")
+        pdf[out] = reducer(series.rolling(rows, min_periods=min_periods)).to_numpy()
+        kept = pdf[pdf["_copy"] == 0]
+        return kept[[*keys, out]]
+
+    return staged.groupBy("symbol", "_chunk").applyInPandas(per_chunk, schema)
+
+
 def lag_rows(x: ColumnLike, k: int, window: WindowSpec) -> Column:
     return F.lag(as_column(x), k).over(window)
 
@@ -79,28 +121,64 @@ def lag_rows(x: ColumnLike, k: int, window: WindowSpec) -> Column:
 def clipped_return(close: ColumnLike, lag: int, window: WindowSpec, bound: float = 0.99) -> Column:
     """``(close - close lag bars earlier) / close``; 0 where undefined; clipped to ``±bound``."""
     c = as_column(close)
-    raw = safe_ratio(c - F.lag(c, lag).over(window), c)
+    return clip_return(c, F.lag(c, lag).over(window), bound)
+
+
+def clip_return(close: ColumnLike, earlier: ColumnLike, bound: float = 0.99) -> Column:
+    """The clipped return from an earlier close, as a plain expression."""
+    c = as_column(close)
+    raw = safe_ratio(c - as_column(earlier), c)
     return clip_values(fill_constant(raw, 0.0), -bound, bound)
 
 
+def framed_moments(values: ColumnLike, frame: WindowSpec) -> dict[str, Column]:
+    """Count, sum and sum of squares of the non-NULL values in a row frame.
+
+    These three are cheap to maintain as a frame slides.  Add them as
+    columns of their own before deriving statistics: a window expression
+    repeated inside a larger expression is evaluated once per occurrence.
+    """
+    r = as_column(values)
+    return {"_n": F.count(r).over(frame), "_s1": F.sum(r).over(frame), "_s2": F.sum(r * r).over(frame)}
+
+
+def moments_mean_and_deviation(
+    n: ColumnLike = "_n", s1: ColumnLike = "_s1", s2: ColumnLike = "_s2"
+) -> tuple[Column, Column]:
+    """Mean and sample deviation from count, sum and sum of squares.
+
+    The variance is clamped at zero against rounding; fewer than two values
+    give no deviation.
+    """
+    n, s1, s2 = as_column(n), as_column(s1), as_column(s2)
+    variance = F.greatest((s2 - s1 * s1 / n) / (n - F.lit(1)), F.lit(0.0))
+    return F.when(n > 0, s1 / n), F.when(n > 1, F.sqrt(variance))
+
+
+def var_from(mu: Column, sigma: Column, confidence: float = 0.95) -> Column:
+    """Normal value at risk, losses positive."""
+    return F.lit(normal_var_multiplier(confidence)) * sigma - mu
+
+
+def cvar_from(mu: Column, sigma: Column, confidence: float = 0.95) -> Column:
+    """Normal expected shortfall, losses positive."""
+    return F.lit(normal_cvar_multiplier(confidence)) * sigma - mu
+
+
 def rolling_var_cvar(
     returns: ColumnLike,
     window: WindowSpec,
     rows: int = 120,
     confidence: float = 0.95,
 ) -> tuple[Column, Column]:
-    """Rolling normal value at risk and expected shortfall, losses positive.
+    """Rolling normal value at risk and expected shortfall in one expression each.
 
-    Mean and sample standard deviation come from one frame of the last
-    ``rows`` bars (fewer at the start of a series); a single bar has no
-    standard deviation, so both values are NULL there.
+    Convenient for small frames; :func:`tail_risk` stages the frame moments
+    instead so that each is computed once.
     """
-    r = as_column(returns)
-    frame = window.rowsBetween(1 - rows, 0)
-    mu, sigma = F.avg(r).over(frame), F.stddev_samp(r).over(frame)
-    var = F.lit(normal_var_multiplier(confidence)) * sigma - mu
-    cvar = F.lit(normal_cvar_multiplier(confidence)) * sigma - mu
-    return var, cvar
+    m = framed_moments(returns, window.rowsBetween(1 - rows, 0))
+    mu, sigma = moments_mean_and_deviation(m["_n"], m["_s1"], m["_s2"])
+    return var_from(mu, sigma, confidence), cvar_from(mu, sigma, confidence)
 
 
 def tail_risk(
@@ -112,15 +190,24 @@ def tail_risk(
 ) -> DataFrame:
     """Per clean minute bar: ``ret``, and rolling ``var`` and ``cvar`` of that return.
 
-    ``ret`` is the clipped ``lag``-bar return; both risk values come from one
-    frame of ``rows`` bars, so the mean and deviation are computed once.
+    ``ret`` is the clipped ``lag``-bar return.  Mean and deviation come from
+    the count, sum and sum of squares of one frame of ``rows`` bars (fewer at
+    the start of a series); a single bar has no deviation, so both risk
+    values are NULL there.  The lag and the three frame sums are columns of
+    their own, so each is computed once per bar.
     """
 
     def stages(window: WindowSpec, pos: Column) -> list[dict[str, Column]]:
-        var, cvar = rolling_var_cvar("ret", window, rows, confidence)
-        return [{"ret": clipped_return("close", lag, window)}, {"var": var, "cvar": cvar}]
+        mu, sigma = moments_mean_and_deviation()
+        return [
+            {"_earlier": F.lag("close", lag).over(window)},
+            {"ret": clip_return("close", "_earlier")},
+            framed_moments("ret", window.rowsBetween(1 - rows, 0)),
+            {"var": var_from(mu, sigma, confidence), "cvar": cvar_from(mu, sigma, confidence)},
+        ]
 
-    return across_sessions(bars, stages, halo=lag + rows - 1, chunk_rows=chunk_rows)
+    out = across_sessions(bars, stages, halo=lag + rows - 1, chunk_rows=chunk_rows)
+    return out.drop("_earlier", "_n", "_s1", "_s2")
 
 
 def rolling_stat_across_sessions(
@@ -162,11 +249,11 @@ def rolling_apply(
     def stages(window: WindowSpec, pos: Column) -> list[dict[str, Column]]:
         frame = window.rowsBetween(1 - rows, 0)
         v = as_column(value)
-        framed = aggregate(v).over(frame)
-        result = finish(framed) if finish is not None else framed
-        return [{out: F.when(F.count(v).over(frame) >= min_periods, result)}]
+        framed = {"_framed": aggregate(v).over(frame), "_count": F.count(v).over(frame)}
+        result = finish(F.col("_framed")) if finish is not None else F.col("_framed")
+        return [framed, {out: F.when(F.col("_count") >= min_periods, result)}]
 
-    return across_sessions(bars, stages, halo=rows - 1, chunk_rows=chunk_rows)
+    return across_sessions(bars, stages, halo=rows - 1, chunk_rows=chunk_rows).drop("_framed", "_count")
 
 
 def sorted_median(values: ColumnLike) -> Column:
