@@ -294,3 +294,11 @@ UNION ALL
 SELECT symbol, trade_date, 'interDayReturn', {r6('v')} FROM run1
 WHERE NOT EXISTS (SELECT 1 FROM run2 WHERE run2.symbol = run1.symbol AND run2.trade_date = run1.trade_date)"""
 )
+
+QUARANTINE_REPORT_SQL = """
+SELECT reason, count(*) AS bars FROM (
+  SELECT CASE WHEN volume < 0 THEN 'negative_volume'
+              WHEN high < low THEN 'high_below_low'
+              WHEN open IS NULL OR high IS NULL OR low IS NULL THEN 'missing_price' END AS reason
+  FROM stock_min_bar) t
+WHERE reason IS NOT NULL GROUP BY reason"""

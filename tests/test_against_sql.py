@@ -17,7 +17,7 @@ OPERATOR_REPORTS = [
     "session_peak", "session_troughs", "previous_value", "shift_rows", "rolling_sum", "rolling_mean", "rolling_std",
     "cross_section_fill", "conditional_reversal", "join_factors",
 ]
-LOAD_REPORTS = ["load_daily_bars", "load_minute_bars", "load_daily_basic", "load_benchmark_index"]
+LOAD_REPORTS = ["load_daily_bars", "load_minute_bars", "load_daily_basic", "load_benchmark_index", "quarantine_report"]
 STORE_JOBS = ["tide_factor_run", "store_rebuild", "store_upsert", "factor_panel_wide", "minute_factor_run"]
 
 
@@ -66,7 +66,7 @@ def test_report_matches_sql_on_tiny_sample(spark, duck, tiny_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["inter_day_return_reverse_std20", "intra_day_turnover_rate_diff_reverse", "umr_turnover_rate10", "shio_strong",
+    ["quarantine_report", "inter_day_return_reverse_std20", "intra_day_turnover_rate_diff_reverse", "umr_turnover_rate10", "shio_strong",
      "var240_m120", "load_minute_bars", "load_daily_basic", "join_first_match", "custom_session_aggregate",
      "rolling_apply", "extend_next_trading_day"],
 )
