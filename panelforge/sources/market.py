@@ -225,13 +225,31 @@ def clean_stock_info(raw_info: DataFrame) -> DataFrame:
     return raw_info.withColumn("symbol", normalise_code("symbol"))
 
 
+# Feeds that can receive late deliveries in a landing folder.
+LANDING_TABLES = ("stock_day_bar", "stock_min_bar")
+
+
+def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """Files delivered late for one bar feed, ``<landing_dir>/<table>/*.parquet``.
+
+    A missing folder reads as no rows.
+    """
+    from panelforge.sources.factor_store import path_exists
+
+    path = f"{landing_dir.rstrip('/')}/{table}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], RAW_SCHEMAS[table])
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+
+
 class MarketTables:
     """Lazily cleaned market panels read from one folder of raw feeds.
 
     Each property builds a DataFrame plan; nothing is computed until an action
     runs.  ``received_until`` restricts the bar feeds to deliveries received
     at or before that instant, which reproduces what the store saw at that
-    time; ``received_after`` keeps only the later deliveries.
+    time; ``received_after`` keeps only the later deliveries.  Files in
+    ``landing_dir`` (one folder per bar feed) are read as part of the feeds.
     """
 
     def __init__(
@@ -241,15 +259,19 @@ class MarketTables:
         benchmark: str = DEFAULT_BENCHMARK,
         received_until=None,
         received_after=None,
+        landing_dir: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.benchmark = benchmark
         self.received_until = received_until
         self.received_after = received_after
+        self.landing_dir = landing_dir
 
     def raw(self, table: str) -> DataFrame:
         df = read_raw(self.spark, self.data_dir, table)
+        if self.landing_dir is not None and table in LANDING_TABLES:
+            df = df.unionByName(read_landing(self.spark, self.landing_dir, table))
         if "recv_ts" in df.columns:
             if self.received_until is not None:
                 df = df.where(F.col("recv_ts") <= F.lit(self.received_until))
