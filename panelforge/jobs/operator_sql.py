@@ -266,6 +266,18 @@ MINUTE_FACTOR_RUN_SQL = _with(
     "FROM risk UNION ALL "
     f"SELECT symbol, trade_date, trade_time, 'cvaR240_m120', {r6('2.0627128075074257e0 * sd - mu')} FROM risk"
 )
+MINUTE_FACTOR_REFRESH_SQL = _with(
+    f"SELECT symbol, trade_date, trade_time, 'vaR240_m120' AS factor, {r6('1.6448536269514722e0 * sd - mu')} AS value "
+    "FROM risk WHERE trade_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' UNION ALL "
+    f"SELECT symbol, trade_date, trade_time, 'cvaR240_m120', {r6('2.0627128075074257e0 * sd - mu')} "
+    "FROM risk WHERE trade_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'"
+)
+FACTOR_COVERAGE_SQL = _with(
+    f"""SELECT factor, CAST(year(trade_date) * 100 + month(trade_date) AS INTEGER) AS month,
+       count(*) AS rows, count(*) - count(value) AS null_values, count(DISTINCT symbol) AS symbols
+FROM ({long_rows(ALL_DAILY)}) AS stored
+GROUP BY 1, 2"""
+)
 FACTOR_PANEL_WIDE_SQL = _with(
     f"""SELECT coalesce(a.symbol, b.symbol, c.symbol, d.symbol) AS symbol,
        coalesce(a.trade_date, b.trade_date, c.trade_date, d.trade_date) AS trade_date,

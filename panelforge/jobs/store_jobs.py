@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.operators.reshape import present, to_wide_panel
 from panelforge.plans.catalogue import ENABLED_DAILY
-from panelforge.plans.runs import TIDE_FACTORS, refresh, reprocess_late_bars, run_daily, run_minute
+from panelforge.plans.runs import (
+    TIDE_FACTORS,
+    refresh,
+    refresh_minute,
+    reprocess_late_bars,
+    run_daily,
+    run_minute,
+)
 from panelforge.session import fresh_folder
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables
@@ -63,6 +70,20 @@ def refresh_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(store.read())
 
 
+def minute_factor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm refresh of the minute tail-risk factors for December 2024."""
+    store = new_store(spark, "minute")
+    refresh_minute(MarketTables(spark, data_dir), store, None, dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+    return present(store.read())
+
+
+def factor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULL values and symbols per factor and month after a full daily run."""
+    store = new_store(spark)
+    run_daily(MarketTables(spark, data_dir), store)
+    return store.coverage()
+
+
 # Bars received after this instant count as late in the reprocessing job.
 LATE_CUTOFF = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 

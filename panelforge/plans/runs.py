@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from panelforge.plans.catalogue import CATALOGUE, ENABLED_DAILY, MINUTE_FACTORS, Catalogue
 from panelforge.plans.compute import compute_long, compute_minute
-from panelforge.plans.frames import DateLike
-from panelforge.plans.refresh import earliest_late_date, refresh_long
+from panelforge.plans.frames import DateLike, date_range_predicate
+from panelforge.plans.minute import minute_history
+from panelforge.plans.refresh import earliest_late_date, minute_warm_start, refresh_long
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables
 
@@ -106,6 +107,28 @@ def refresh(
     return store.read(names, start, end)
 
 
+def refresh_minute(
+    tables: MarketTables,
+    store: FactorStore,
+    names: Iterable[str] | None,
+    start: DateLike,
+    end: DateLike = None,
+) -> DataFrame:
+    """Recompute the minute factors on ``[start, end]`` with warm windows.
+
+    Every symbol reads the bars its 240-bar return and 120-bar frame reach
+    back to (359 bars before its first bar in range), so each value equals a
+    full-history run.  Stored minute rows of these factors inside the range
+    are replaced; rows outside it are untouched.
+    """
+    names = check_names(MINUTE_FACTORS if names is None else names, frequency="minute")
+    begin = minute_warm_start(tables, start, minute_history())
+    rows = compute_minute(tables, names, begin, end)
+    rows = rows.where(date_range_predicate("trade_date", start, end))
+    store.upsert(rows, replace_range=(start, end))
+    return store.read(names, start, end)
+
+
 def reprocess_late_bars(
     tables: MarketTables,
     store: FactorStore,

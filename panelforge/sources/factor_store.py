@@ -76,8 +76,16 @@ class FactorStore:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    @property
+    def file_schema(self) -> T.StructType:
+        """Stored columns plus the ``month`` and ``factor`` partition columns."""
+        fields = [f for f in self.schema.fields if f.name != "factor"]
+        fields += [T.StructField("month", T.IntegerType()), T.StructField("factor", T.StringType())]
+        return T.StructType(fields)
+
     def _raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        # A declared schema skips inference, so a store that received no rows reads as empty.
+        return self.spark.read.schema(self.file_schema).parquet(self.path)
 
     def read(
         self, factors: Sequence[str] | None = None, start: DateLike = None, end: DateLike = None
@@ -163,6 +171,22 @@ class FactorStore:
             .parquet(self.path)
         )
 
+    def coverage(
+        self, factors: Sequence[str] | None = None, start: DateLike = None, end: DateLike = None
+    ) -> DataFrame:
+        """Per stored factor and month: rows, NULL values and distinct symbols.
+
+        Reads only ``symbol`` and ``value`` plus the partition columns; each
+        ``(factor, month)`` group holds at most one month of one factor, and
+        the counts are combined map-side before the shuffle.
+        """
+        df = self.read(factors, start, end).withColumn("month", month_column())
+        return df.groupBy("factor", "month").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.count_distinct("symbol").alias("symbols"),
+        )
+
     def factors(self) -> DataFrame:
         """Distinct stored factor names, read from the folder layout."""
         if not self.exists():

@@ -18,7 +18,10 @@ OPERATOR_REPORTS = [
     "cross_section_fill", "conditional_reversal", "join_factors",
 ]
 LOAD_REPORTS = ["load_daily_bars", "load_minute_bars", "load_daily_basic", "load_benchmark_index", "quarantine_report"]
-STORE_JOBS = ["tide_factor_run", "store_rebuild", "store_upsert", "factor_panel_wide", "minute_factor_run"]
+STORE_JOBS = [
+    "tide_factor_run", "store_rebuild", "store_upsert", "factor_panel_wide", "minute_factor_run",
+    "minute_factor_refresh", "factor_coverage",
+]
 
 
 def report_and_sql(name: str):
