@@ -90,3 +90,33 @@ def test_coverage_counts_rows_nulls_and_symbols(spark, tiny_dir):
         expected[key] = (n + 1, nulls + (r.value is None), syms | {r.symbol})
     got = {(r.factor, r.month): (r.rows, r.null_values, r.symbols) for r in store.coverage().collect()}
     assert got == {k: (n, nulls, len(s)) for k, (n, nulls, s) in expected.items()}
+
+
+def test_lookback_finder_matches_brute_force(spark):
+    from panelforge.plans.refresh import LookbackFinder
+
+    base = dt.date(2024, 1, 1)
+    history = {
+        "A": [base + dt.timedelta(days=i) for i in range(0, 40)],
+        "B": [base + dt.timedelta(days=i) for i in range(0, 40, 3)],
+        "C": [base + dt.timedelta(days=i) for i in (30, 31, 35)],
+        "D": [base + dt.timedelta(days=i) for i in range(0, 10)],  # no rows after most cutoffs
+    }
+    keys = spark.createDataFrame([(s, d) for s, ds in history.items() for d in ds], "symbol string, trade_date date")
+
+    def brute(cutoff, rows):
+        found = []
+        for ds in history.values():
+            later = [i for i, d in enumerate(ds) if d >= cutoff]
+            if later:
+                found.append(ds[max(later[0] - rows, 0)])
+        return min([*found, cutoff])
+
+    finder = LookbackFinder(keys, [1, 5, 19])
+    try:
+        for day in (0, 3, 11, 25, 33, 39, 45):
+            cutoff = base + dt.timedelta(days=day)
+            for rows in (0, 1, 5, 19):
+                assert finder.back(cutoff, rows) == brute(cutoff, rows), (cutoff, rows)
+    finally:
+        finder.close()
