@@ -247,6 +247,14 @@ SESSION_TROUGHS_SQL = (
     "SELECT symbol, trade_date, CAST(k AS INTEGER) AS k, CAST(m AS INTEGER) AS m, CAST(n AS INTEGER) AS n FROM tide"
 )
 
+SESSION_TIDE_SLOPES_SQL = (
+    f"WITH {CLEAN_TABLES},\n{SESSION_CHAIN},\n{TIDE_CHAIN}\n"
+    "SELECT symbol, trade_date, "
+    "CAST(round(CAST(full_v AS DECIMAL(38, 12)), 6) AS DOUBLE) + 0e0 AS tide_full, "
+    "CAST(round(CAST(strong_v AS DECIMAL(38, 12)), 6) AS DOUBLE) + 0e0 AS tide_strong, "
+    "CAST(round(CAST(weak_v AS DECIMAL(38, 12)), 6) AS DOUBLE) + 0e0 AS tide_weak FROM sess"
+)
+
 SESSION_SMOOTHED_VOLUME_SQL = (
     f"WITH {CLEAN_TABLES},\n{SESSION_CHAIN}\n"
     "SELECT symbol, trade_date, trade_time, pos AS position, CAST(v AS BIGINT) AS mvol FROM sv"

@@ -270,6 +270,17 @@ def session_troughs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tide(spark, data_dir).select("symbol", "trade_date", "k", "m", "n")
 
 
+def session_tide_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's full, strong and weak tide slopes before the cross-sectional fill.
+
+    These are the raw values behind ``shio``, ``shioStrong`` and ``shioWeak``;
+    a session without a defined slope (too short, flat prices, missing
+    positions) shows NULL here and is only filled in the factors.
+    """
+    slopes = _tide(spark, data_dir).select("symbol", "trade_date", "tide_full", "tide_strong", "tide_weak")
+    return present(slopes)
+
+
 def previous_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's previous daily close, by row."""
     bars = _tables(spark, data_dir).day_bars

@@ -14,7 +14,7 @@ OPERATOR_REPORTS = [
     "join_minute_daily", "join_benchmark", "join_minute_panels", "join_static", "join_chain", "join_first_match",
     "trading_day_add", "extend_next_trading_day", "latest_per_symbol", "ordered_output", "union_factors",
     "custom_factor", "family_prepare", "custom_session_aggregate", "rolling_apply", "session_smoothed_volume",
-    "session_peak", "session_troughs", "previous_value", "shift_rows", "rolling_sum", "rolling_mean", "rolling_std",
+    "session_peak", "session_troughs", "session_tide_slopes", "previous_value", "shift_rows", "rolling_sum", "rolling_mean", "rolling_std",
     "cross_section_fill", "conditional_reversal", "join_factors",
 ]
 LOAD_REPORTS = ["load_daily_bars", "load_minute_bars", "load_daily_basic", "load_benchmark_index", "quarantine_report"]
