@@ -28,12 +28,28 @@ from panelforge.operators.timeseries import by_session
 DEFAULT_CHUNK_ROWS = 16384
 
 
+def _bar_count(bars: DataFrame) -> Column:
+    """Rows per group, counted through the bars' first value column.
+
+    ``count(v) + count_if(v IS NULL)`` is the row count, but unlike
+    ``count(1)`` it keeps ``v`` in this branch of the plan.  With a single
+    value column (the close, for tail risk) the branch then matches the
+    bars' own plan, and Spark reuses the de-duplicating shuffle of the minute
+    feed instead of reading and shuffling the raw input a second time.
+    """
+    values = [c for c in bars.columns if c not in ("symbol", "trade_date", "trade_time")]
+    if not values:
+        return F.count(F.lit(1))
+    v = F.col(values[0])
+    return F.count(v) + F.count_if(v.isNull())
+
+
 def with_symbol_positions(bars: DataFrame) -> DataFrame:
     """Add ``pos``: zero-based position of each bar in its symbol's series.
 
     Bars are ordered by ``(trade_date, trade_time)`` across sessions.
     """
-    sessions = bars.groupBy("symbol", "trade_date").agg(F.count(F.lit(1)).alias("_bars"))
+    sessions = bars.groupBy("symbol", "trade_date").agg(_bar_count(bars).alias("_bars"))
     before = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sessions.select(
         "symbol", "trade_date", F.coalesce(F.sum("_bars").over(before), F.lit(0)).alias("_offset")

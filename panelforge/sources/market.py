@@ -184,6 +184,11 @@ def clean_minute_bars(raw: DataFrame) -> DataFrame:
         "recv_ts",
         _receipt_order(F.col("symbol"), F.col("recv_ts")).alias("_order"),
     )
+    # The feed never leaves a bar without symbol or session date.  Stating it
+    # lets every plan over the clean bars carry the same scan filter, so
+    # branches that re-read them (such as session bar counts) share one
+    # de-duplicating shuffle.
+    staged = staged.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
     return _latest_per_key(
         staged, ["symbol", "trade_date", "trade_time"], [*BAR_MEASURES, "recv_ts"], "_order"
     )
