@@ -135,16 +135,19 @@ def reprocess_late_bars(
     received_until: dt.datetime,
     names: Iterable[str] | None = None,
     catalogue: Catalogue = CATALOGUE,
+    minute_store: FactorStore | None = None,
 ) -> dt.date | None:
-    """Fold bars received after ``received_until`` into a store built before them.
+    """Fold bars received after ``received_until`` into stores built before them.
 
     Every date from the earliest trade date of a late bar onward is
-    recomputed with warm windows and replaced in the store; earlier dates
-    cannot change.  Returns that first recomputed date, or None when no bar
-    arrived late.
+    recomputed with warm windows and replaced in the daily store, and in
+    ``minute_store`` when one is given; earlier dates cannot change.  Returns
+    that first recomputed date, or None when no bar arrived late.
     """
     first = earliest_late_date(tables, received_until)
     if first is None:
         return None
     refresh(tables, store, names, first, None, catalogue)
+    if minute_store is not None:
+        refresh_minute(tables, minute_store, None, first, None)
     return first

@@ -129,7 +129,9 @@ class FactorStore:
         rows are persisted so the factor plan runs once, the merged partitions
         are staged, and the stage then replaces the touched partitions.  A
         stopped run leaves rows that a re-run replaces, so re-running the same
-        upsert always converges to the same store.
+        upsert always converges to the same store.  If replacing the touched
+        partitions fails, the stage is kept (its path is added to the error)
+        and :meth:`restore` puts those partitions back from it.
         """
         new = rows.select(*self.keys, "factor", F.col("value").cast("double")).withColumn("month", month_column())
         if not self.exists():
@@ -148,18 +150,33 @@ class FactorStore:
             kept = old.join(new.select(*self.keys, "factor"), [*self.keys, "factor"], "left_anti")
             merged = kept.select(*self.keys, "factor", "value", "month").unionByName(new)
             merged_stage = self._stage(merged, "merge")
-            (
-                self._layout(self.spark.read.parquet(merged_stage))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month", "factor")
-                .parquet(self.path)
-            )
+            try:
+                self.restore(merged_stage)
+            except Exception as err:
+                err.add_note(f"merged partitions kept in {merged_stage}; FactorStore.restore(that path) puts them back")
+                merged_stage = None  # kept for restore
+                raise
         finally:
             new.unpersist()
             if merged_stage:
                 remove_own_folder(self.spark, merged_stage)
 
+    def restore(self, stage: str) -> None:
+        """Replace the store's partitions that ``stage`` holds by the stage's rows.
+
+        ``stage`` is a folder in the store's layout, such as the merge stage an
+        upsert keeps when its last step fails; partitions it does not hold are
+        left alone.  The stage itself is not removed.
+        """
+        staged = self.spark.read.schema(self.file_schema).parquet(stage)
+        (
+            self._layout(staged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "factor")
+            .parquet(self.path)
+        )
+
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the whole store by ``rows``: no earlier row, partition or factor survives."""
         new = rows.select(*self.keys, "factor", F.col("value").cast("double")).withColumn("month", month_column())

@@ -131,6 +131,18 @@ def _receipt_order(raw_code: Column, recv_ts: Column) -> Column:
     return F.unix_micros(recv_ts) * F.lit(2) + is_normal
 
 
+def with_keys(staged: DataFrame) -> DataFrame:
+    """Rows that carry a symbol and a date, the keys every panel is built on.
+
+    The feeds never leave them empty.  Stating it as a filter gives every
+    plan over a clean panel the same scan filter, whether or not a later join
+    would have inferred one, so branches that read the same panel (session
+    bar counts, a second spine over the same fundamentals) share one
+    de-duplicating shuffle instead of reading the input again.
+    """
+    return staged.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+
+
 def _latest_per_key(df: DataFrame, keys: list[str], values: list[str], order: str) -> DataFrame:
     picks = [F.max_by(c, order).alias(c) for c in values]
     return df.groupBy(*keys).agg(*picks)
@@ -149,7 +161,7 @@ def clean_daily_bars(raw: DataFrame) -> DataFrame:
         "recv_ts",
         _receipt_order(F.col("symbol"), F.col("recv_ts")).alias("_order"),
     )
-    return _latest_per_key(staged, ["symbol", "trade_date"], [*BAR_MEASURES, "recv_ts"], "_order")
+    return _latest_per_key(with_keys(staged), ["symbol", "trade_date"], [*BAR_MEASURES, "recv_ts"], "_order")
 
 
 def minute_bar_problem(df: DataFrame) -> Column:
@@ -184,13 +196,8 @@ def clean_minute_bars(raw: DataFrame) -> DataFrame:
         "recv_ts",
         _receipt_order(F.col("symbol"), F.col("recv_ts")).alias("_order"),
     )
-    # The feed never leaves a bar without symbol or session date.  Stating it
-    # lets every plan over the clean bars carry the same scan filter, so
-    # branches that re-read them (such as session bar counts) share one
-    # de-duplicating shuffle.
-    staged = staged.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
     return _latest_per_key(
-        staged, ["symbol", "trade_date", "trade_time"], [*BAR_MEASURES, "recv_ts"], "_order"
+        with_keys(staged), ["symbol", "trade_date", "trade_time"], [*BAR_MEASURES, "recv_ts"], "_order"
     )
 
 
@@ -210,7 +217,7 @@ def clean_daily_basic(raw: DataFrame) -> DataFrame:
         *BASIC_MEASURES,
         order.alias("_order"),
     )
-    return _latest_per_key(staged, ["symbol", "trade_date"], list(BASIC_MEASURES), "_order")
+    return _latest_per_key(with_keys(staged), ["symbol", "trade_date"], list(BASIC_MEASURES), "_order")
 
 
 def benchmark_series(raw_index: DataFrame, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:

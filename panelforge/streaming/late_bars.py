@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelforge.plans.catalogue import CATALOGUE, Catalogue
-from panelforge.plans.runs import refresh
+from panelforge.plans.runs import refresh, refresh_minute
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import LANDING_TABLES, RAW_SCHEMAS, MarketTables
 
@@ -46,8 +46,13 @@ def start_late_bar_stream(
     names: Iterable[str] | None = None,
     catalogue: Catalogue = CATALOGUE,
     available_now: bool = False,
+    minute_store: FactorStore | None = None,
 ) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it processes what has landed and stops."""
+    """Start the stream; with ``available_now`` it processes what has landed and stops.
+
+    With ``minute_store`` the minute tail-risk factors are refreshed from the
+    same date as well.
+    """
     names = list(names) if names is not None else None
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
@@ -56,6 +61,8 @@ def start_late_bar_stream(
             return
         tables = MarketTables(spark, data_dir, landing_dir=landing_dir)
         refresh(tables, store, names, first, None, catalogue)
+        if minute_store is not None:
+            refresh_minute(tables, minute_store, None, first, None)
 
     writer = landing_dates(spark, landing_dir).writeStream.foreachBatch(fold_in).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -120,3 +120,56 @@ def test_lookback_finder_matches_brute_force(spark):
                 assert finder.back(cutoff, rows) == brute(cutoff, rows), (cutoff, rows)
     finally:
         finder.close()
+
+
+def test_late_bars_reach_the_minute_store(spark, small_dir):
+    from panelforge.plans.runs import reprocess_late_bars
+
+    cutoff = dt.datetime(2024, 12, 20, tzinfo=dt.timezone.utc)
+    names = ["interDayReturn"]
+    daily = FactorStore(spark, fresh_folder(spark, "late_daily"))
+    minute = FactorStore(spark, fresh_folder(spark, "late_minute"), "minute")
+    before = MarketTables(spark, small_dir, received_until=cutoff)
+    run_daily(before, daily, names)
+    run_minute(before, minute)
+    first = reprocess_late_bars(MarketTables(spark, small_dir), daily, cutoff, names, minute_store=minute)
+    assert first is not None
+
+    full = MarketTables(spark, small_dir)
+    want = {(r.factor, r.symbol, r.trade_date, r.trade_time): r.value for r in compute_minute(full).collect()}
+    got = {(r.factor, r.symbol, r.trade_date, r.trade_time): r.value for r in minute.read().collect()}
+    assert got.keys() == want.keys()
+    assert all(abs((got[k] or 0.0) - (want[k] or 0.0)) < 1e-12 for k in want)
+
+
+def test_failed_overwrite_keeps_the_stage_for_restore(spark, monkeypatch):
+    store = FactorStore(spark, fresh_folder(spark, "restore_store"))
+    schema = "symbol string, trade_date date, factor string, value double"
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    store.upsert(spark.createDataFrame([("A", d1, "f", 1.0), ("B", d1, "f", 2.0)], schema))
+    real_restore = FactorStore.restore
+    kept = []
+
+    def failing_restore(self, stage):
+        kept.append(stage)
+        raise RuntimeError("simulated loss of the writer")
+
+    monkeypatch.setattr(FactorStore, "restore", failing_restore)
+    try:
+        store.upsert(spark.createDataFrame([("A", d2, "f", 3.0)], schema))
+    except RuntimeError as err:
+        assert kept[0] in "".join(getattr(err, "__notes__", []))
+    else:
+        raise AssertionError("the upsert should have failed")
+    monkeypatch.setattr(FactorStore, "restore", real_restore)
+    store.restore(kept[0])
+    got = {(r.symbol, r.trade_date): r.value for r in store.read().collect()}
+    assert got == {("A", d1): 1.0, ("B", d1): 2.0, ("A", d2): 3.0}
+
+
+def test_empty_upsert_into_an_existing_store_changes_nothing(spark):
+    store = FactorStore(spark, fresh_folder(spark, "empty_upsert"))
+    schema = "symbol string, trade_date date, factor string, value double"
+    store.upsert(spark.createDataFrame([("A", dt.date(2024, 3, 1), "f", 1.0)], schema))
+    store.upsert(spark.createDataFrame([], schema))
+    assert [(r.symbol, r.value) for r in store.read().collect()] == [("A", 1.0)]
