@@ -57,6 +57,42 @@ def session_vectors(
     return bars.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("bars"))
 
 
+def session_apply_pandas(
+    bars: DataFrame,
+    reducer,
+    schema: str,
+    columns: tuple[str, ...] = ("trade_time", "volume", "close"),
+    keys: tuple[str, ...] = SESSION_KEYS,
+) -> DataFrame:
+    """Any Python aggregate over each session's time-ordered bars, one row per session.
+
+    ``reducer(pdf)`` receives one session as a pandas DataFrame sorted by
+    ``trade_time`` (the key columns plus ``columns``) and returns a dict of
+    output values; ``schema`` lists the output columns after the keys.
+    Sessions are Spark groups shuffled by ``(symbol, trade_date)``; a session
+    of one-minute bars holds at most 1,440 bars, so every group is small and
+    the sessions of a heavily traded symbol spread over many tasks by date.
+    Prefer :func:`session_vectors` with array functions when the aggregate
+    can be written with them: it stays in the JVM.
+    """
+    import pandas as pd
+
+    key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in bars.select(*keys).schema.fields)
+    out_schema = f"{key_fields}, {schema}"
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def per_session(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_time", kind="stable").reset_index(drop=True)
+        values = reducer(pdf)
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update({n: values.get(n) for n in names})
+        return pd.DataFrame([row])
+
+    return bars.select(*keys, *[c for c in columns if c not in keys]).groupBy(*keys).applyInPandas(
+        per_session, out_schema
+    )
+
+
 def field_vector(field: str, vectors: ColumnLike = "bars") -> Column:
     return F.transform(as_column(vectors), lambda b: b[field])
 
