@@ -71,7 +71,7 @@ def test_report_matches_sql_on_tiny_sample(spark, duck, tiny_dir, name):
     "name",
     ["quarantine_report", "inter_day_return_reverse_std20", "intra_day_turnover_rate_diff_reverse", "umr_turnover_rate10", "shio_strong",
      "var240_m120", "load_minute_bars", "load_daily_basic", "join_first_match", "custom_session_aggregate",
-     "rolling_apply", "extend_next_trading_day"],
+     "rolling_apply", "extend_next_trading_day", "session_tide_slopes", "clipped_return"],
 )
 def test_report_matches_sql_on_odd_rows(spark, duck, odd_dir, name):
     assert_same(spark, duck, odd_dir, name)

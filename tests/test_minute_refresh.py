@@ -18,7 +18,7 @@ START = dt.date(2024, 3, 4)
 
 
 def _raw_bars(spark, folder):
-    """Two symbols: a liquid one with 200 bars a session and a sparse one with 3, plus a repeated bar."""
+    """Made-up bars: a liquid symbol with 200 bars a session, a sparse one with 3, and a repeated bar."""
     recv = dt.datetime(2024, 3, 10, 8, 0)
     rows = []
     for day in range(1, 8):

@@ -42,6 +42,7 @@ def test_python_session_aggregate_matches_array_version(spark, odd_dir):
 
 
 def test_python_session_aggregate_on_built_rows(spark):
+    # Made-up bars for the test.
     rows = [
         ("A", dt.date(2024, 1, 2), 34_320_000, 5, 10.0),
         ("A", dt.date(2024, 1, 2), 34_260_000, 9, 11.0),  # arrives out of time order
