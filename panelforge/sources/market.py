@@ -242,16 +242,18 @@ LANDING_TABLES = ("stock_day_bar", "stock_min_bar")
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Files delivered late for one bar feed, ``<landing_dir>/<table>/*.parquet``.
+    """Files delivered late for one bar feed: every Parquet file under ``<landing_dir>/<table>``.
 
-    A missing folder reads as no rows.
+    Sub-folders (per delivery, per day, ``key=value`` style or not) are read
+    recursively without turning their names into columns, so the rows have
+    exactly the feed's columns.  A missing folder reads as no rows.
     """
     from panelforge.sources.factor_store import path_exists
 
     path = f"{landing_dir.rstrip('/')}/{table}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], RAW_SCHEMAS[table])
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    return spark.read.schema(RAW_SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(path)
 
 
 class MarketTables:

@@ -26,9 +26,10 @@ from panelforge.sources.market import LANDING_TABLES, RAW_SCHEMAS, MarketTables
 def landing_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A stream of the trade dates of bar files arriving in the landing folder."""
     streams = [
-        spark.readStream.schema(RAW_SCHEMAS[t]).parquet(f"{landing_dir.rstrip('/')}/{t}").select(
-            F.col("TradeDate").alias("trade_date")
-        )
+        spark.readStream.schema(RAW_SCHEMAS[t])
+        .option("recursiveFileLookup", "true")
+        .parquet(f"{landing_dir.rstrip('/')}/{t}")
+        .select(F.col("TradeDate").alias("trade_date"))
         for t in LANDING_TABLES
     ]
     out = streams[0]
