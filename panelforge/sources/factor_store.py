@@ -110,6 +110,13 @@ class FactorStore:
         return df.select(*self.keys, "factor", "value")
 
     def _layout(self, df: DataFrame) -> DataFrame:
+        """One task per store folder's rows, sorted by key for row-group skipping.
+
+        A daily ``(month, factor)`` group holds at most one row per symbol and
+        trading day of that month; the minute store also splits by day, so a
+        group holds at most one session grid per symbol.  Neither grows with
+        the length of history or with how busy one symbol is.
+        """
         spread = ["month", "factor"] + (["trade_date"] if self.frequency == "minute" else [])
         return df.repartition(*spread).sortWithinPartitions("factor", *self.keys)
 
