@@ -23,7 +23,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,20 +132,24 @@ class FactorStore:
         their key, so a recomputed range holds exactly the run's rows.
 
         A new store is written directly.  An existing one is merged: the run's
-        rows are persisted so the factor plan runs once, the merged partitions
-        are staged, and the stage then replaces the touched partitions.  A
-        stopped run leaves rows that a re-run replaces, so re-running the same
-        upsert always converges to the same store.  If replacing the touched
-        partitions fails, the stage is kept (its path is added to the error)
-        and :meth:`restore` puts those partitions back from it.
+        rows are first written as a staged table beside the store (the factor
+        plan runs once, and its long lineage ends there, so a lost executor
+        re-reads staged files instead of recomputing factors), the merged
+        partitions are staged, and that stage then replaces the touched
+        partitions.  A stopped run leaves rows that a re-run replaces, so
+        re-running the same upsert always converges to the same store.  If
+        replacing the touched partitions fails, the merge stage is kept (its
+        path is added to the error) and :meth:`restore` puts those partitions
+        back from it.
         """
         new = rows.select(*self.keys, "factor", F.col("value").cast("double")).withColumn("month", month_column())
         if not self.exists():
             self._layout(new).write.mode("errorifexists").partitionBy("month", "factor").parquet(self.path)
             return
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        merged_stage = None
+        run_stage = merged_stage = None
         try:
+            run_stage = self._stage(new, "run")
+            new = self.spark.read.schema(self.file_schema).parquet(run_stage)
             touched = F.broadcast(new.select("month", "factor").distinct())
             old = self._raw().join(touched, ["month", "factor"], "left_semi")
             if replace_range is not None:
@@ -155,7 +158,8 @@ class FactorStore:
                     F.col("_run").isNull() | ~date_range_predicate("trade_date", *replace_range)
                 ).drop("_run")
             kept = old.join(new.select(*self.keys, "factor"), [*self.keys, "factor"], "left_anti")
-            merged = kept.select(*self.keys, "factor", "value", "month").unionByName(new)
+            columns = [*self.keys, "factor", "value", "month"]
+            merged = kept.select(*columns).unionByName(new.select(*columns))
             merged_stage = self._stage(merged, "merge")
             try:
                 self.restore(merged_stage)
@@ -164,9 +168,9 @@ class FactorStore:
                 merged_stage = None  # kept for restore
                 raise
         finally:
-            new.unpersist()
-            if merged_stage:
-                remove_own_folder(self.spark, merged_stage)
+            for stage in (run_stage, merged_stage):
+                if stage:
+                    remove_own_folder(self.spark, stage)
 
     def restore(self, stage: str) -> None:
         """Replace the store's partitions that ``stage`` holds by the stage's rows.
