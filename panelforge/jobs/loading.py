@@ -27,21 +27,24 @@ def month_of(date_col: str = "trade_date") -> F.Column:
     return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
 
 
-def write_clean_table(df: DataFrame, path: str, keys: list[str], by_month: bool = True) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back, in ``df``'s column order.
+def monthly_layout(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with their ``month``, range-partitioned on ``(month, *keys)`` and sorted by key.
 
-    Rows are range-partitioned on ``(month, *keys)``: Spark samples the keys
-    and cuts them into balanced ranges, so a month of a heavily traded symbol
-    is split by date and time over several tasks (hashing on the month, or on
-    month and symbol, would put it in one), while each task still writes into
-    one or two month folders.
+    Spark samples the keys and cuts them into balanced ranges, so a month of
+    a heavily traded symbol is split by date and time over several tasks
+    (hashing on the month, or on month and symbol, would put it in one),
+    while each task still writes into one or two month folders.
     """
+    out = df.withColumn("month", month_of())
+    return out.repartitionByRange("month", *keys).sortWithinPartitions(*keys)
+
+
+def write_clean_table(df: DataFrame, path: str, keys: list[str], by_month: bool = True) -> DataFrame:
+    """Write ``df`` to ``path`` and return the table read back, in ``df``'s column order."""
     cols = df.columns
     out = df
     if by_month and "trade_date" in cols:
-        out = out.withColumn("month", month_of())
-        out = out.repartitionByRange("month", *keys).sortWithinPartitions(*keys)
-        out.write.mode("errorifexists").partitionBy("month").parquet(path)
+        monthly_layout(out, keys).write.mode("errorifexists").partitionBy("month").parquet(path)
     else:
         out.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).select(*cols)

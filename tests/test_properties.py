@@ -161,3 +161,13 @@ def test_add_factors_on_a_prebuilt_frame(spark):
     bars = spark.createDataFrame(rows, "symbol string, trade_date date, open double, high double, low double, close double")
     out = add_factors(bars, ["riskTR10"]).orderBy("trade_date").collect()
     assert out[0].riskTR10 is None and out[1].riskTR10 is not None
+
+
+def test_clean_tables_spread_a_month_over_ranges_of_keys(spark, tiny_dir):
+    from panelforge.jobs.loading import monthly_layout
+
+    keys = ["symbol", "trade_date", "trade_time"]
+    laid_out = monthly_layout(clean_minute_bars(read_raw(spark, tiny_dir, "stock_min_bar")), keys)
+    plan = _plan(laid_out)
+    assert "rangepartitioning(month" in plan
+    assert "trade_time" in plan.split("rangepartitioning(", 1)[1].split(")", 1)[0]
