@@ -301,6 +301,21 @@ class MarketTables:
     def minute_bars(self) -> DataFrame:
         return clean_minute_bars(self.raw("stock_min_bar"))
 
+    @property
+    def minute_spans(self) -> DataFrame:
+        """Per symbol, ``first_date`` and ``last_date`` of its minute-bar deliveries.
+
+        One aggregate over two columns of the raw feed with map-side partial
+        results: no bar is shuffled, only one row per symbol and task.  Raw
+        rows include repeats and invalid bars, so the span can only be wider
+        than that of the clean bars, never narrower.
+        """
+        raw = self.raw("stock_min_bar")
+        keyed = with_keys(raw.select(normalise_code("symbol").alias("symbol"), F.col("TradeDate").alias("trade_date")))
+        return keyed.groupBy("symbol").agg(
+            F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+        )
+
     @property
     def daily_basic(self) -> DataFrame:
         return clean_daily_basic(self.raw("stock_daily_basic"))

@@ -173,3 +173,41 @@ def test_empty_upsert_into_an_existing_store_changes_nothing(spark):
     store.upsert(spark.createDataFrame([("A", dt.date(2024, 3, 1), "f", 1.0)], schema))
     store.upsert(spark.createDataFrame([], schema))
     assert [(r.symbol, r.value) for r in store.read().collect()] == [("A", 1.0)]
+
+
+def test_minute_warm_start_widens_its_window_exactly(spark):
+    """Made-up histories: dense, sparse back to a year earlier, newly listed, and stopped before the start."""
+    recv = dt.datetime(2024, 6, 1, 8, 0)
+    base = dt.date(2023, 6, 1)
+    sessions = {
+        "1000001.XA": [(base + dt.timedelta(days=300 + i), 50) for i in range(60)],
+        "2000002.XA": [(base + dt.timedelta(days=7 * i), 4) for i in range(52)],
+        "3000003.XB": [(base + dt.timedelta(days=350 + i), 3) for i in range(10)],
+        "4000004.XB": [(base + dt.timedelta(days=i), 30) for i in range(20)],
+    }
+    rows = []
+    for symbol, days in sessions.items():
+        for day, bars in days:
+            for i in range(bars):
+                rows.append((symbol, day, 34_260_000 + i * 60_000, 1.0, 1.0, 1.0, 1.0, 1, 1.0, recv))
+    folder = fresh_folder(spark, "minute_widen_input")
+    spark.createDataFrame(rows, MINUTE_BAR_SCHEMA).write.parquet(f"{folder}/stock_min_bar.parquet")
+    tables = MarketTables(spark, folder)
+
+    def brute(start, history):
+        found = []
+        for days in sessions.values():
+            if not any(day >= start for day, _ in days):
+                continue
+            before = sorted((day, bars) for day, bars in days if day < start)
+            after = 0
+            for day, bars in reversed(before):
+                if after >= history:
+                    break
+                found.append(day)
+                after += bars
+        return min([*found, start])
+
+    for start in (base + dt.timedelta(days=355), base + dt.timedelta(days=330), base + dt.timedelta(days=357)):
+        for history in (10, 120, 359):
+            assert minute_warm_start(tables, start, history, first_days=5) == brute(start, history), (start, history)
