@@ -211,3 +211,39 @@ def test_minute_warm_start_widens_its_window_exactly(spark):
     for start in (base + dt.timedelta(days=355), base + dt.timedelta(days=330), base + dt.timedelta(days=357)):
         for history in (10, 120, 359):
             assert minute_warm_start(tables, start, history, first_days=5) == brute(start, history), (start, history)
+
+
+def test_session_warm_start_widens_to_the_whole_history_answer(spark):
+    """Made-up sessions with gaps: the windowed search equals a walk over every session key."""
+    from panelforge.plans.catalogue import CATALOGUE, factor_steps
+    from panelforge.plans.refresh import LookbackFinder, _walk_chain, warm_start
+
+    recv = dt.datetime(2024, 6, 1, 8, 0)
+    base = dt.date(2023, 1, 2)
+    days = {
+        "1000001.XA": [base + dt.timedelta(days=i) for i in range(0, 400, 2)],
+        "2000002.XA": [base + dt.timedelta(days=i) for i in list(range(0, 30)) + list(range(300, 310))],
+        "3000003.XB": [base + dt.timedelta(days=i) for i in range(380, 400)],
+    }
+    rows = [
+        (symbol, day, 34_260_000 + i * 60_000, 1.0, 1.0, 1.0, 1.0 + i, 10 + i, 1.0, recv)
+        for symbol, ds in days.items()
+        for day in ds
+        for i in range(3)
+    ]
+    folder = fresh_folder(spark, "session_widen_input")
+    spark.createDataFrame(rows, MINUTE_BAR_SCHEMA).write.parquet(f"{folder}/stock_min_bar.parquet")
+    tables = MarketTables(spark, folder)
+    names = ["shio_avg20", "shioStrong_std20"]
+    steps = factor_steps(CATALOGUE, names)
+    outputs = {CATALOGUE[n].output for n in names}
+    whole = LookbackFinder(
+        tables.minute_bars.select("symbol", "trade_date").distinct(), [st.lookback for st in steps]
+    )
+    try:
+        for offset in (305, 309, 390):
+            start = base + dt.timedelta(days=offset)
+            want = _walk_chain(whole, steps, outputs, start)
+            assert warm_start(tables, "session", names, start, first_days=3) == want, start
+    finally:
+        whole.close()
