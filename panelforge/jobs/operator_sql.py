@@ -266,6 +266,7 @@ MINUTE_FACTOR_RUN_SQL = _with(
     "FROM risk UNION ALL "
     f"SELECT symbol, trade_date, trade_time, 'cvaR240_m120', {r6('2.0627128075074257e0 * sd - mu')} FROM risk"
 )
+MINUTE_LATE_BAR_REPROCESS_SQL = MINUTE_FACTOR_RUN_SQL
 MINUTE_FACTOR_REFRESH_SQL = _with(
     f"SELECT symbol, trade_date, trade_time, 'vaR240_m120' AS factor, {r6('1.6448536269514722e0 * sd - mu')} AS value "
     "FROM risk WHERE trade_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' UNION ALL "

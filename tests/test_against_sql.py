@@ -20,7 +20,7 @@ OPERATOR_REPORTS = [
 LOAD_REPORTS = ["load_daily_bars", "load_minute_bars", "load_daily_basic", "load_benchmark_index", "quarantine_report"]
 STORE_JOBS = [
     "tide_factor_run", "store_rebuild", "store_upsert", "factor_panel_wide", "minute_factor_run",
-    "minute_factor_refresh", "factor_coverage",
+    "minute_factor_refresh", "factor_coverage", "minute_late_bar_reprocess",
 ]
 
 
