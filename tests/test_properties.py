@@ -171,3 +171,20 @@ def test_clean_tables_spread_a_month_over_ranges_of_keys(spark, tiny_dir):
     plan = _plan(laid_out)
     assert "rangepartitioning(month" in plan
     assert "trade_time" in plan.split("rangepartitioning(", 1)[1].split(")", 1)[0]
+
+
+def test_minute_feed_is_deduplicated_once_for_tail_risk(spark, tiny_dir):
+    from panelforge.plans.minute import minute_factors
+
+    risk = minute_factors(MarketTables(spark, tiny_dir))
+    risk.collect()
+    final = _plan(risk)
+    # The session bar counts read the bars' own de-duplicating shuffle.
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
+
+
+def test_fundamentals_are_deduplicated_once_for_two_spines(spark, tiny_dir):
+    long = compute_long(MarketTables(spark, tiny_dir), ["intraDayTurnoverRateDiff", "riskTurnoverRate"])
+    long.collect()
+    assert "ReusedExchange" in _plan(long)
