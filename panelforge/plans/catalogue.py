@@ -9,7 +9,10 @@ A factor is computed on a *spine*, the table that fixes its rows:
 
 Each factor is a list of :class:`Step` objects.  A step adds one column and
 is either a per-symbol window step (``kind="symbol"``), a per-date step
-(``kind="date"``), or a plain row expression.  Steps read the spine's
+(``kind="date"``), a plain row expression, or a whole-table step
+(``kind="table"``) whose ``build`` receives the frame so far and may compare
+rows with a statistic of the whole frame (a scalar subquery: one partial
+aggregate per task, no window over one partition).  Steps read the spine's
 columns and the columns of earlier steps by name.  :func:`add_factors`
 schedules all requested steps together, so that sibling factors share one
 shuffle per change between symbol order and date grouping.
@@ -24,17 +27,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions import fill_constant, row_max, safe_ratio
-from panelforge.operators.cross_section import conditional_reversal, cross_section_fill
+from panelforge.operators.cross_section import conditional_reversal, cross_section_fill, global_reversal
 from panelforge.operators.timeseries import previous_value, rolling_mean, rolling_std, rolling_sum
 
 SYMBOL_STEP = "symbol"
 DATE_STEP = "date"
 ROW_STEP = "row"
+TABLE_STEP = "table"
 
 
 @dataclass(frozen=True)
 class Step:
-    """One column of a factor: ``name = build()``, reading ``inputs``."""
+    """One column of a factor: ``name = build()``, reading ``inputs``.
+
+    A ``TABLE_STEP``'s ``build`` takes the frame it is added to.
+    """
 
     name: str
     kind: str
@@ -132,13 +139,26 @@ def rolled_factor(
     return Factor(name, family, spine, (source,), (raw, filled_step(name, _raw(name))), description=description)
 
 
-def reversal_factor(name: str, a: str, b: str, family: str, spine: str, description: str = "") -> Factor:
-    """``fill(-a where b is below its date mean, else 0)``."""
-    raw = Step(_raw(name), DATE_STEP, (a, b), lambda: conditional_reversal(a, b, fill=False))
+def reversal_factor(
+    name: str, a: str, b: str, family: str, spine: str, description: str = "", scope: str = "date"
+) -> Factor:
+    """``fill(-a where b is below its mean, else 0)``.
+
+    ``scope="date"`` compares ``b`` with its date's mean; ``scope="global"``
+    with its mean over the whole frame, computed once as a scalar subquery.
+    """
+    if scope == "date":
+        raw = Step(_raw(name), DATE_STEP, (a, b), lambda: conditional_reversal(a, b, fill=False))
+    elif scope == "global":
+        raw = Step(
+            _raw(name), TABLE_STEP, (a, b), lambda frame: global_reversal(a, b, frame.select(F.avg(b)).scalar())
+        )
+    else:
+        raise ValueError(f"unknown reversal scope {scope!r}")
     return Factor(name, family, spine, (a, b), (raw, filled_step(name, _raw(name))), description=description)
 
 
-def _day_family(catalogue: Catalogue, base: str, label: str) -> None:
+def _day_family(catalogue: Catalogue, base: str, label: str, reversal_scope: str = "date") -> None:
     """avg20 / std20 of ``base``, their reversal, and avg20 / std20 of the reversal."""
     rev = f"{base}Reverse"
     for src in (base, rev):
@@ -146,7 +166,9 @@ def _day_family(catalogue: Catalogue, base: str, label: str) -> None:
             catalogue.register(
                 reversal_factor(
                     rev, f"{base}_avg20", f"{base}_std20", "stock", "day",
-                    f"Reversal of {label}: minus its 20-row mean where its 20-row deviation is below the date mean.",
+                    f"Reversal of {label}: minus its 20-row mean where its 20-row deviation is below the "
+                    f"{'date' if reversal_scope == 'date' else 'overall'} mean.",
+                    scope=reversal_scope,
                 )
             )
         catalogue.register(
@@ -161,8 +183,12 @@ def _prev(c: str) -> Column:
     return previous_value(c)
 
 
-def build_catalogue() -> Catalogue:
-    """All built-in factors: 33 enabled daily factors and 2 minute factors."""
+def build_catalogue(reversal_scope: str = "date") -> Catalogue:
+    """All built-in factors: 33 enabled daily factors and 2 minute factors.
+
+    ``reversal_scope`` chooses the mean the three reversal factors compare
+    with: each date's (default) or the whole run's (``"global"``).
+    """
     cat = Catalogue()
 
     # Tide family: one row per session, then per-symbol windows over sessions.
@@ -199,7 +225,7 @@ def build_catalogue() -> Catalogue:
             description="(open - previous close) / previous close, 0 where undefined.",
         )
     )
-    _day_family(cat, "interDayReturn", "the overnight return")
+    _day_family(cat, "interDayReturn", "the overnight return", reversal_scope)
 
     # Previous day's intraday return and its family.
     cat.register(
@@ -215,7 +241,7 @@ def build_catalogue() -> Catalogue:
             description="(previous close - previous open) / previous close, 0 where undefined.",
         )
     )
-    _day_family(cat, "intraDayReturn", "the intraday return")
+    _day_family(cat, "intraDayReturn", "the intraday return", reversal_scope)
 
     # Turnover change and its family.
     cat.register(
@@ -232,7 +258,7 @@ def build_catalogue() -> Catalogue:
             description="turnover - previous turnover on daily-bar rows, 0 where undefined.",
         )
     )
-    _day_family(cat, "intraDayTurnoverRateDiff", "the turnover change")
+    _day_family(cat, "intraDayTurnoverRateDiff", "the turnover change", reversal_scope)
 
     # Risk-weighted momentum family.
     cat.register(
@@ -335,7 +361,7 @@ def schedule(steps: list[Step], spine_columns: set[str]) -> list[list[Step]]:
     phase: dict[str, int] = {}
     for s in steps:  # steps arrive in dependency order
         earliest = max((phase[i] for i in inputs_of(s)), default=-1) + 1
-        if s.kind != ROW_STEP and _phase_kind(earliest) != s.kind:
+        if s.kind not in (ROW_STEP, TABLE_STEP) and _phase_kind(earliest) != s.kind:
             earliest += 1
         phase[s.name] = earliest
     last = max(phase.values(), default=0)
@@ -346,7 +372,7 @@ def schedule(steps: list[Step], spine_columns: set[str]) -> list[list[Step]]:
     for s in reversed(steps):
         limit = min((phase[c] for c in consumers[s.name]), default=last + 1) - 1
         latest = limit
-        if s.kind != ROW_STEP:
+        if s.kind not in (ROW_STEP, TABLE_STEP):
             while latest > phase[s.name] and _phase_kind(latest) != s.kind:
                 latest -= 1
         phase[s.name] = max(phase[s.name], latest)
@@ -372,5 +398,6 @@ def add_factors(frame: DataFrame, names: Iterable[str], catalogue: Catalogue = C
     """Add the requested factors (and their prerequisites) as columns of ``frame``."""
     steps = factor_steps(catalogue, names)
     for group in schedule(steps, set(frame.columns)):
-        frame = frame.select("*", *[s.build().alias(s.name) for s in group])
+        built = [(s.build(frame) if s.kind == TABLE_STEP else s.build()).alias(s.name) for s in group]
+        frame = frame.select("*", *built)
     return frame
