@@ -92,13 +92,17 @@ def compute_minute(
     names: Iterable[str] | None = None,
     start: DateLike = None,
     end: DateLike = None,
+    bars: DataFrame | None = None,
 ) -> DataFrame:
-    """Minute factors as ``(symbol, trade_date, trade_time, factor, value)`` rows."""
+    """Minute factors as ``(symbol, trade_date, trade_time, factor, value)`` rows.
+
+    ``bars`` optionally replaces the clean minute bars of ``tables``.
+    """
     names = list(names or ("vaR240_m120", "cvaR240_m120"))
     for n in names:
         if CATALOGUE[n].spine != "minute":
             raise ValueError(f"{n!r} is not a minute factor")
-    wide = minute_factors(tables, start, end).select(*MINUTE_KEYS, *names)
+    wide = minute_factors(tables, start, end, bars=bars).select(*MINUTE_KEYS, *names)
     return to_long_format(wide, MINUTE_KEYS, names)
 
 

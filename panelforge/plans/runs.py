@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 
 from panelforge.plans.catalogue import CATALOGUE, ENABLED_DAILY, MINUTE_FACTORS, Catalogue
 from panelforge.plans.compute import compute_long, compute_minute
-from panelforge.plans.frames import DateLike, date_range_predicate
+from panelforge.plans.frames import DateLike, as_date, date_range_predicate, filter_date_range
 from panelforge.plans.minute import minute_history
-from panelforge.plans.refresh import earliest_late_date, minute_warm_start, refresh_long
+from panelforge.plans.refresh import earliest_late_date, minute_warm_sessions, refresh_long
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables
 
@@ -118,12 +118,18 @@ def refresh_minute(
 
     Every symbol reads the bars its 240-bar return and 120-bar frame reach
     back to (359 bars before its first bar in range), so each value equals a
-    full-history run.  Stored minute rows of these factors inside the range
+    full-history run; a symbol that needs less history reads less, even when
+    a sparse symbol makes the scan start earlier.  Stored minute rows of these factors inside the range
     are replaced; rows outside it are untouched.
     """
     names = check_names(MINUTE_FACTORS if names is None else names, frequency="minute")
-    begin = minute_warm_start(tables, start, minute_history())
-    rows = compute_minute(tables, names, begin, end)
+    begin, sessions = minute_warm_sessions(tables, start, minute_history())
+    bars = filter_date_range(tables.minute_bars, begin, end)
+    if sessions is not None:
+        before = date_range_predicate("trade_date", None, as_date(start) - dt.timedelta(days=1))
+        history = bars.where(before).join(sessions, ["symbol", "trade_date"], "left_semi")
+        bars = history.unionByName(bars.where(~before))
+    rows = compute_minute(tables, names, bars=bars)
     rows = rows.where(date_range_predicate("trade_date", start, end))
     store.upsert(rows, replace_range=(start, end))
     return store.read(names, start, end)

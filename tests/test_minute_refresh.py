@@ -247,3 +247,40 @@ def test_session_warm_start_widens_to_the_whole_history_answer(spark):
             assert warm_start(tables, "session", names, start, first_days=3) == want, start
     finally:
         whole.close()
+
+
+def test_minute_refresh_trims_history_per_symbol_exactly(spark):
+    """Made-up bars: a liquid symbol needing two sessions and a sparse one needing months."""
+    from panelforge.plans.refresh import minute_warm_sessions
+
+    recv = dt.datetime(2024, 6, 1, 8, 0)
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for day in range(0, 150):
+        d = base + dt.timedelta(days=day)
+        for i in range(240):
+            px = 10.0 + ((i * 13 + day * 7) % 31) / 10.0
+            rows.append(("1000001.XA", d, 34_260_000 + i * 60_000, px, px, px, px, 5, 1.0, recv))
+        for i in range(3):
+            px = 4.0 + ((i + day) % 7) / 10.0
+            rows.append(("2000002.XB", d, 34_260_000 + i * 60_000, px, px, px, px, 5, 1.0, recv))
+    folder = fresh_folder(spark, "minute_trim_input")
+    spark.createDataFrame(rows, MINUTE_BAR_SCHEMA).write.parquet(f"{folder}/stock_min_bar.parquet")
+    tables = MarketTables(spark, folder)
+    start, end = base + dt.timedelta(days=140), base + dt.timedelta(days=145)
+
+    begin, sessions = minute_warm_sessions(tables, start, minute_history())
+    kept = {(r.symbol, r.trade_date) for r in sessions.collect()}
+    liquid = sorted(d for s, d in kept if s == "1000001.XA")
+    assert begin == start - dt.timedelta(days=120)  # the sparse symbol needs 120 sessions of 3 bars
+    assert liquid == [start - dt.timedelta(days=2), start - dt.timedelta(days=1)]
+
+    store = FactorStore(spark, fresh_folder(spark, "minute_trim_store"), "minute")
+    refresh_minute(tables, store, None, start, end)
+    want = {
+        (r.factor, r.symbol, r.trade_date, r.trade_time): r.value
+        for r in compute_minute(tables).where(F.col("trade_date").between(start, end)).collect()
+    }
+    got = {(r.factor, r.symbol, r.trade_date, r.trade_time): r.value for r in store.read().collect()}
+    assert got.keys() == want.keys()
+    assert all(abs((got[k] or 0.0) - (want[k] or 0.0)) < 1e-12 for k in want)
