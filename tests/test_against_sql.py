@@ -102,6 +102,9 @@ def test_factor_preview_rows_come_from_the_factors(spark, tiny_dir):
     assert counts == {"interDayReturn": 10, "riskTR10": 10, "riskTurnoverRate": 10}
 
 
-@pytest.mark.parametrize("name", ["minute_factor_refresh", "minute_late_bar_reprocess", "daily_factor_run"])
+@pytest.mark.parametrize(
+    "name",
+    ["minute_factor_refresh", "minute_late_bar_reprocess", "daily_factor_run", "refresh_with_lookback", "factor_coverage"],
+)
 def test_store_job_matches_sql_on_odd_rows(spark, duck, odd_dir, name):
     assert_same(spark, duck, odd_dir, name)
