@@ -33,3 +33,11 @@ def test_daily_refresh_late_and_coverage_commands(spark, tiny_dir):
     summary = main(["coverage", "--store", store], spark)
     groups = {(factor, day.year * 100 + day.month) for factor, _, day in got}
     assert summary["partitions"] == len(groups)
+
+
+def test_rebuild_and_coverage_of_a_missing_store(spark, tiny_dir):
+    assert main(["coverage", "--store", fresh_folder(spark, "cli_nothing")], spark)["partitions"] == 0
+    store = fresh_folder(spark, "cli_rebuild")
+    main(["daily", "--data", tiny_dir, "--store", store, "--factors", "riskTR10"], spark)
+    main(["daily", "--data", tiny_dir, "--store", store, "--factors", "interDayReturn", "--rebuild"], spark)
+    assert {r.factor for r in FactorStore(spark, store).factors().collect()} == {"interDayReturn"}
