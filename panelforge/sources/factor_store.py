@@ -172,6 +172,17 @@ class FactorStore:
                 if stage:
                     remove_own_folder(self.spark, stage)
 
+    def pending_stages(self) -> list[str]:
+        """Merge stages left beside the store by upserts that did not finish, oldest first.
+
+        Each holds the complete merged partitions of its run; :meth:`restore`
+        puts them back.  Nothing is removed here.
+        """
+        p, fs = _hadoop_path(self.spark, f"{self.path}.merge-*")
+        found = fs.globStatus(p) or []
+        ordered = sorted(found, key=lambda status: status.getModificationTime())
+        return [status.getPath().toString() for status in ordered]
+
     def restore(self, stage: str) -> None:
         """Replace the store's partitions that ``stage`` holds by the stage's rows.
 

@@ -162,6 +162,9 @@ def test_failed_overwrite_keeps_the_stage_for_restore(spark, monkeypatch):
     else:
         raise AssertionError("the upsert should have failed")
     monkeypatch.setattr(FactorStore, "restore", real_restore)
+    assert [stage.rstrip("/").rsplit("/", 1)[-1] for stage in store.pending_stages()] == [
+        kept[0].rstrip("/").rsplit("/", 1)[-1]
+    ]
     store.restore(kept[0])
     got = {(r.symbol, r.trade_date): r.value for r in store.read().collect()}
     assert got == {("A", d1): 1.0, ("B", d1): 2.0, ("A", d2): 3.0}
