@@ -188,3 +188,18 @@ def test_fundamentals_are_deduplicated_once_for_two_spines(spark, tiny_dir):
     long = compute_long(MarketTables(spark, tiny_dir), ["intraDayTurnoverRateDiff", "riskTurnoverRate"])
     long.collect()
     assert "ReusedExchange" in _plan(long)
+
+
+def test_tide_reduces_sessions_after_two_shuffles_of_the_minute_feed(spark, tiny_dir):
+    from panelforge.plans.frames import session_frame
+
+    frame = session_frame(MarketTables(spark, tiny_dir))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(frame)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # De-duplication on the bar key, then one shuffle by session for the window and the reduction.
+    assert len(exchanges) == 2
+    assert "trade_time" in exchanges[-1] and "trade_time" not in exchanges[0]
