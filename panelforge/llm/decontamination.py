@@ -79,8 +79,9 @@ def find_leaks(
     ignored; of repeated rows one result is returned.  Other columns are
     ignored.  An empty table on either side gives an empty result.
 
-    Documents are read once per block of benchmark shingles and never
-    shuffled; a block is broadcast, and its size is set beforehand.
+    Documents are scanned once per block of benchmark shingles, which is
+    broadcast and whose size is set beforehand.  One shuffle of the texts then
+    fetches the windows of those that share a shingle.
     """
     width = settings.width
     items = benchmark.where(F.col(item_col).isNotNull()).select(
@@ -105,7 +106,10 @@ def find_leaks(
     aligned = stored(aligned, "windows")
 
     spots = aligned.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spots"))
-    window = words.join(spots, "doc_id").select("doc_id", "tokens", F.explode("spots").alias("spot")).select(
+    # Hits grow with the corpus, so they are never broadcast; the texts are cut into words after the join.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(spots.hint("merge"), "doc_id")
+    hit = texts.select("doc_id", plain_words(F.col("text")).alias("tokens"), "spots")
+    window = hit.select("doc_id", "tokens", F.explode("spots").alias("spot")).select(
         "doc_id", F.col("spot.start").alias("start"), F.col("spot.length").alias("length"),
         F.slice("tokens", F.greatest(F.col("spot.start"), F.lit(0)) + 1, F.col("spot.length") + F.least(F.col("spot.start"), F.lit(0))).alias("tokens"),
     )
