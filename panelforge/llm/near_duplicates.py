@@ -47,6 +47,11 @@ class SketchSettings:
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
+#: A band with at most so many pairs left to compare lists them all.
+_FEW_PAIRS = 256
+#: A shingle is rare in a crowd if at most so many of its sets have it.
+_RARE = 20
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX
@@ -203,8 +208,9 @@ def near_duplicates(
 
     Equal shingle sets are one node.  In each shared band, every set is first
     compared with the band's most central one, which joins a group of n copies
-    with n comparisons; only sets that this leaves in different components of
-    one band are then compared with each other, so no link is missed.
+    with n comparisons; sets that this leaves in different components of one
+    band are then compared with each other wherever a link is possible, so none
+    is missed.
     """
     rows = stored(_sketched(docs, id_col, text_col, settings), "sketches")
     named = rows.where("doc IS NOT NULL AND n > 0")
@@ -217,7 +223,9 @@ def near_duplicates(
     several = held.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(held.join(several, "key"), "bands")
     central = shared.groupBy("rep").agg(F.sum("size").alias("weight"))
-    hubs = shared.join(central, "rep").groupBy("key").agg(F.max_by("rep", F.struct("weight", -F.col("rep"))).alias("hub"))
+    hubs = stored(
+        shared.join(central, "rep").groupBy("key").agg(F.max_by("rep", F.struct("weight", -F.col("rep"))).alias("hub")), "hubs"
+    )
     stars = shared.join(hubs, "key").where("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
 
     candidates = shared.select("rep").distinct()
@@ -227,10 +235,10 @@ def near_duplicates(
 
     found = stored(_confirmed(stars, texts, settings), "links")
     first = connected_components(found)
-    placed = shared.join(first.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "key", "rep", F.coalesce("component", "rep").alias("component")
+    placed = shared.join(first.withColumnRenamed("node", "rep"), "rep", "left").join(hubs, "key").select(
+        "key", "rep", "hub", F.coalesce("component", "rep").alias("component")
     )
-    rest = stored(_between_components(placed, texts), "rest")
+    rest = stored(_between_components(stored(placed, "placed"), texts, settings), "rest")
     found = found.unionByName(_confirmed(rest, texts, settings))
 
     repeated = member.groupBy("doc").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi")).where("lo <> hi").select("doc")
@@ -249,26 +257,79 @@ def near_duplicates(
     )
 
 
-def _between_components(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of sets that share a band but lie in different components, each once.
+def _between_components(placed: DataFrame, texts: DataFrame, settings: SketchSettings) -> DataFrame:
+    """Pairs of sets that share a band, lie in different components and may still be linked.
 
-    Within a band, the sets outside its largest component are paired with all
-    others; those inside it are already joined.
+    ``placed`` has each band's sets with their component and the band's hub,
+    with which all of them have been compared.  Within a band, the sets outside
+    its largest component are paired with all others, as long as these are few.
     """
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    left = placed.join(mixed.select("key", "main"), "key").join(texts.select("rep", "bands"), "rep")
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most")
+    ).where("all > most").select("key", "main", ((F.col("all") - F.col("most")) * F.col("all") <= _FEW_PAIRS).alias("few"))
+    left = placed.where("rep <> hub").join(mixed, "key")
+    crowds = left.where("NOT few").select(F.col("main").alias("crowd"), "rep", "component").distinct()
+
+    left = left.where("few").join(texts.select("rep", "bands"), "rep")
     outside = left.where("component <> main").select(
         "key", F.col("rep").alias("a"), F.col("component").alias("ca"), F.col("bands").alias("bands_a")
     )
     others = left.select("key", "main", F.col("rep").alias("b"), F.col("component").alias("cb"), F.col("bands").alias("bands_b"))
     # A pair that shares several bands is taken in the first of them; two outside sets are taken once.
     same = F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
-    first_shared = F.get(same, F.lit(0)) == outside["key"]
-    return outside.join(
+    pairs = outside.join(
         others,
         (outside["key"] == others["key"]) & (F.col("ca") != F.col("cb"))
-        & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b"))) & first_shared,
-    ).select("a", "b").distinct()
+        & ((F.col("cb") == F.col("main")) | (F.col("a") < F.col("b"))) & (F.get(same, F.lit(0)) == outside["key"]),
+    ).select("a", "b")
+    return pairs.unionByName(_within_crowds(stored(crowds, "crowds"), texts, settings)).distinct()
+
+
+def _within_crowds(crowds: DataFrame, texts: DataFrame, settings: SketchSettings) -> DataFrame:
+    """Pairs of different components in a crowd of similar sets that may be linked.
+
+    Copies of one text share most shingles with the whole crowd and few with
+    single members.  A pair either shares one of the crowd's rare shingles,
+    which an equality join finds, or all it shares is common: then the smaller
+    number of common shingles must be enough for a link, which few pairs reach.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
+        for batch in column_values(batches, 500):
+            hashes = [shingle_hashes(t.as_py(), settings.width, known).view(np.int64) for t in batch.column(3)]
+            at = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+            kept = [batch.column(i).take(pa.array(at)) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(np.concatenate(hashes))], ["crowd", "rep", "component", "shingle"])
+
+    shingles = crowds.join(texts.select("rep", "text"), "rep").select("crowd", "rep", "component", "text").mapInArrow(
+        run, "crowd long, rep long, component long, shingle long"
+    )
+    shingles = stored(shingles, "crowd-shingles")
+    held = shingles.groupBy("crowd", "shingle").agg(F.count("*").alias("sets"))
+    rare = shingles.join(held.where(F.col("sets").between(2, _RARE)), ["crowd", "shingle"])
+    side = lambda of, x: of.select("crowd", *(F.col(c).alias(f"{c}_{x}") for c in of.columns if c != "crowd"))
+    rare = rare.select("crowd", "shingle", "rep", "component")
+    one, other = side(rare, "a"), side(rare, "b")
+    sharing = one.join(
+        other,
+        (one["crowd"] == other["crowd"]) & (F.col("shingle_a") == F.col("shingle_b"))
+        & (F.col("component_a") != F.col("component_b")) & (F.col("rep_a") < F.col("rep_b")),
+    ).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+
+    common = shingles.join(held.where(F.col("sets") > _RARE), ["crowd", "shingle"]).groupBy("crowd", "rep", "component").agg(F.count("*").alias("common"))
+    common = stored(common.join(texts.select("rep", "n"), "rep").select("crowd", "rep", "component", "common", "n"), "crowd-sets")
+    enough = lambda shared, n, m: shared * (100 + settings.percent) >= settings.percent * (n + m)
+    least = common.groupBy("crowd").agg(F.min("n").alias("least"))
+    able = common.where("component <> crowd").join(least, "crowd").where(
+        enough(F.col("common"), F.col("n"), F.greatest(F.col("least"), F.floor(F.col("n") * settings.percent / 100)))
+    ).drop("least")
+    one, other = side(able, "a"), side(common, "b")
+    alike = one.join(
+        other,
+        (one["crowd"] == other["crowd"]) & (F.col("component_a") != F.col("component_b"))
+        & ((F.col("component_b") == one["crowd"]) | (F.col("rep_a") < F.col("rep_b")))
+        & enough(F.least("common_a", "common_b"), F.col("n_a"), F.col("n_b")),
+    ).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+    return sharing.unionByName(alike)

@@ -6,7 +6,9 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
+import panelforge.llm.near_duplicates as near_duplicates_module
 from panelforge.llm.components import connected_components
 from panelforge.llm.near_duplicates import SketchSettings, _WordHashes, merge_sketches, near_duplicates, shingle_hashes, sketch
 
@@ -33,12 +35,14 @@ def _brute(rows, width=2):
     return {doc: (len(sets[i]), smallest[root(i)]) for i, (doc, _) in enumerate(rows)}
 
 
-def test_groups_equal_those_of_all_pairs(spark, prose):
+@pytest.mark.parametrize("few_pairs", [256, 0])
+def test_groups_equal_those_of_all_pairs(spark, prose, monkeypatch, few_pairs):
+    monkeypatch.setattr(near_duplicates_module, "_FEW_PAIRS", few_pairs)
     rng = random.Random(1)
     texts = []
     for g in range(12):
         base = prose(g, 120).split()
-        for _ in range(rng.randint(1, 12)):
+        for _ in range(60 if g == 0 else rng.randint(1, 12)):
             copy = list(base)
             for at in rng.sample(range(120), rng.randint(0, 12)):
                 copy[at] = prose(rng.random(), 1)
