@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from panelforge.plans.runs import refresh, refresh_minute, reprocess_late_bars, run_daily, run_minute
+from panelforge.session import fresh_folder
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import DEFAULT_BENCHMARK, MarketTables
 
@@ -86,9 +87,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or SparkSession.builder.appName(f"panelforge-{args.command}").getOrCreate()
     summary: dict = {"command": args.command}
     if args.command == "coverage":
+        summary["report"] = fresh_folder(spark, "coverage")
         coverage = FactorStore(spark, args.store).coverage().orderBy("factor", "month")
-        coverage.show(1000, truncate=False)
-        summary["partitions"] = coverage.count()
+        coverage.write.csv(summary["report"], header=True)
+        summary["partitions"] = spark.read.schema(coverage.schema).csv(summary["report"], header=True).count()
         print(json.dumps(summary))
         return summary
 

@@ -59,8 +59,8 @@ def below_with_tolerance(b: ColumnLike, mean: ColumnLike, rel_tol: float = 1e-12
 
 
 def normalise_code(x: ColumnLike) -> Column:
-    """Security codes compare trimmed and upper-cased."""
-    return F.upper(F.trim(as_column(x)))
+    """Security codes compare without surrounding white space and upper-cased."""
+    return F.upper(F.btrim(as_column(x), F.lit(" \t\n\r\x0b\x0c\u00a0\u3000")))
 
 
 def report_round(x: ColumnLike, digits: int = 6) -> Column:

@@ -100,15 +100,12 @@ def late_bar_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_late_bar_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute store built from bars received by the cutoff, then the late bars folded in.
 
-    The daily store is refreshed as well (for the overnight return only, to
-    keep the job small); the minute store is returned and equals a fresh
-    full minute run.
+    The store then equals a fresh full minute run.
     """
-    daily, minute = new_store(spark), new_store(spark, "minute")
+    minute = new_store(spark, "minute")
     before = MarketTables(spark, data_dir, received_until=LATE_CUTOFF)
-    run_daily(before, daily, ["interDayReturn"])
     run_minute(before, minute)
-    reprocess_late_bars(MarketTables(spark, data_dir), daily, LATE_CUTOFF, ["interDayReturn"], minute_store=minute)
+    reprocess_late_bars(MarketTables(spark, data_dir), None, LATE_CUTOFF, minute_store=minute)
     return present(minute.read())
 
 

@@ -103,7 +103,7 @@ def refresh(
     """
     names = check_names(ENABLED_DAILY if names is None else names, catalogue)
     rows = refresh_long(tables, names, start, end, catalogue)
-    store.upsert(rows, replace_range=(start, end))
+    store.upsert(rows, replace_range=(start, end), factors=names)
     return store.read(names, start, end)
 
 
@@ -131,13 +131,13 @@ def refresh_minute(
         bars = history.unionByName(bars.where(~before))
     rows = compute_minute(tables, names, bars=bars)
     rows = rows.where(date_range_predicate("trade_date", start, end))
-    store.upsert(rows, replace_range=(start, end))
+    store.upsert(rows, replace_range=(start, end), factors=names)
     return store.read(names, start, end)
 
 
 def reprocess_late_bars(
     tables: MarketTables,
-    store: FactorStore,
+    store: FactorStore | None,
     received_until: dt.datetime,
     names: Iterable[str] | None = None,
     catalogue: Catalogue = CATALOGUE,
@@ -146,14 +146,15 @@ def reprocess_late_bars(
     """Fold bars received after ``received_until`` into stores built before them.
 
     Every date from the earliest trade date of a late bar onward is
-    recomputed with warm windows and replaced in the daily store, and in
-    ``minute_store`` when one is given; earlier dates cannot change.  Returns
+    recomputed with warm windows and replaced in the daily ``store`` and in
+    ``minute_store``, where given; earlier dates cannot change.  Returns
     that first recomputed date, or None when no bar arrived late.
     """
     first = earliest_late_date(tables, received_until)
     if first is None:
         return None
-    refresh(tables, store, names, first, None, catalogue)
+    if store is not None:
+        refresh(tables, store, names, first, None, catalogue)
     if minute_store is not None:
         refresh_minute(tables, minute_store, None, first, None)
     return first

@@ -33,20 +33,20 @@ DAILY_KEYS = ("symbol", "trade_date")
 MINUTE_KEYS = ("symbol", "trade_date", "trade_time")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created earlier in the same run."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -124,12 +124,18 @@ class FactorStore:
         self._layout(df).write.mode("errorifexists").partitionBy("month", "factor").parquet(folder)
         return folder
 
-    def upsert(self, rows: DataFrame, replace_range: tuple[DateLike, DateLike] | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        replace_range: tuple[DateLike, DateLike] | None = None,
+        factors: Sequence[str] = (),
+    ) -> None:
         """Merge ``rows`` (keys, ``factor``, ``value``) into the store.
 
         With ``replace_range=(start, end)``, stored rows of the run's factors
         dated inside the range are dropped even when the run has no row for
         their key, so a recomputed range holds exactly the run's rows.
+        ``factors`` names the run's factors, for those it has no row of.
 
         A new store is written directly.  An existing one is merged: the run's
         rows are first written as a staged table beside the store (the factor
@@ -150,19 +156,24 @@ class FactorStore:
         try:
             run_stage = self._stage(new, "run")
             new = self.spark.read.schema(self.file_schema).parquet(run_stage)
-            touched = F.broadcast(new.select("month", "factor").distinct())
-            old = self._raw().join(touched, ["month", "factor"], "left_semi")
+            touched = new.select("month", "factor").distinct()
             if replace_range is not None:
-                factors = F.broadcast(new.select("factor").distinct().withColumn("_run", F.lit(True)))
-                old = old.join(factors, "factor", "left").where(
-                    F.col("_run").isNull() | ~date_range_predicate("trade_date", *replace_range)
-                ).drop("_run")
+                names = sorted({*factors, *(r.factor for r in touched.select("factor").distinct().collect())})
+                replaced = F.col("factor").isin(names) & date_range_predicate("trade_date", *replace_range)
+                touched = touched.union(self._raw().where(replaced).select("month", "factor").distinct()).distinct()
+            old = self._raw().join(F.broadcast(touched), ["month", "factor"], "left_semi")
+            if replace_range is not None:
+                old = old.where(~replaced)
             kept = old.join(new.select(*self.keys, "factor"), [*self.keys, "factor"], "left_anti")
             columns = [*self.keys, "factor", "value", "month"]
             merged = kept.select(*columns).unionByName(new.select(*columns))
             merged_stage = self._stage(merged, "merge")
+            filled = self.spark.read.schema(self.file_schema).parquet(merged_stage).select("month", "factor").distinct()
+            emptied = touched.join(filled, ["month", "factor"], "left_anti").collect() if replace_range is not None else []
             try:
                 self.restore(merged_stage)
+                for part in emptied:  # an overwrite by partition leaves those alone that it has no rows for
+                    self._empty(part.month, part.factor)
             except Exception as err:
                 err.add_note(f"merged partitions kept in {merged_stage}; FactorStore.restore(that path) puts them back")
                 merged_stage = None  # kept for restore
@@ -172,13 +183,19 @@ class FactorStore:
                 if stage:
                     remove_own_folder(self.spark, stage)
 
+    def _empty(self, month: int, factor: str) -> None:
+        """Overwrite one partition with a file without rows."""
+        fields = [f for f in self.file_schema.fields if f.name not in ("month", "factor")]
+        nothing = self.spark.createDataFrame([], T.StructType(fields))
+        nothing.write.mode("overwrite").parquet(f"{self.path}/month={month}/factor={factor}")
+
     def pending_stages(self) -> list[str]:
         """Merge stages left beside the store by upserts that did not finish, oldest first.
 
         Each holds the complete merged partitions of its run; :meth:`restore`
         puts them back.  Nothing is removed here.
         """
-        p, fs = _hadoop_path(self.spark, f"{self.path}.merge-*")
+        p, fs = hadoop_path(self.spark, f"{self.path}.merge-*")
         found = fs.globStatus(p) or []
         ordered = sorted(found, key=lambda status: status.getModificationTime())
         return [status.getPath().toString() for status in ordered]

@@ -19,12 +19,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelforge.plans.catalogue import CATALOGUE, Catalogue
 from panelforge.plans.runs import refresh, refresh_minute
-from panelforge.sources.factor_store import FactorStore
+from panelforge.sources.factor_store import FactorStore, hadoop_path
 from panelforge.sources.market import LANDING_TABLES, RAW_SCHEMAS, MarketTables
 
 
 def landing_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """A stream of the trade dates of bar files arriving in the landing folder."""
+    """A stream of the trade dates of bar files arriving in the landing folder.
+
+    A feed's folder is created if it isn't there yet, so that its first file is seen.
+    """
+    for t in LANDING_TABLES:
+        folder, fs = hadoop_path(spark, f"{landing_dir.rstrip('/')}/{t}")
+        fs.mkdirs(folder)
     streams = [
         spark.readStream.schema(RAW_SCHEMAS[t])
         .option("recursiveFileLookup", "true")
