@@ -48,8 +48,7 @@ def _shingles(tokens: Column, width: int) -> Column:
 
 def _fingerprint(shingles: Column) -> Column:
     """Bits of a SimHash, as an array: set where most shingles, repeats counted, have it set."""
-    bit = lambda h, i: F.expr("0") + F.getbit(h, i)
-    votes = lambda i: F.aggregate(shingles, F.lit(0), lambda a, h: a + 2 * bit(h, i).cast("int") - 1)
+    votes = lambda i: F.aggregate(shingles, F.lit(0), lambda a, h: a + 2 * F.getbit(h, i).cast("int") - 1)
     return F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda i: (votes(i) > 0).cast("int"))
 
 
