@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions import normalise_code, safe_ratio
 from panelforge.operators.calendar import add_trading_days, extend_next_trading_day as extend_bars
-from panelforge.operators.cross_section import conditional_reversal as reversal, cross_section_fill as fill
+from panelforge.operators.cross_section import conditional_reversal as reversal, cross_section_fill as fill, with_date_means
 from panelforge.operators.intraday import bar_vwap as vwap_of, session_position, session_smoothed_volume as smoothed
 from panelforge.operators.intraday import session_tide, session_vectors
 from panelforge.operators.joins import (
@@ -46,9 +46,11 @@ from panelforge.plans.catalogue import CATALOGUE, ROW_STEP, Catalogue, Factor, S
 from panelforge.plans.compute import compute_long, compute_wide
 from panelforge.plans.frames import filter_date_range as in_range, prepared_minute_bars
 from panelforge.plans.minute import minute_factors
+from panelforge.session import staged
 from panelforge.sources.catalog import DAY_BARS, project_indicators as project
 from panelforge.sources.market import MarketTables, read_raw
 
+KEYS = ["symbol", "trade_date"]
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "amount"]
 
 
@@ -306,28 +308,29 @@ def rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-row trailing mean of the close, then the cross-sectional fill."""
     bars = _tables(spark, data_dir).day_bars.select("symbol", "trade_date", roll_mean("close", 20).alias("_raw"))
-    return present(bars.select("symbol", "trade_date", fill("_raw").alias("value")))
+    return present(with_date_means(bars, ["_raw"]).select("symbol", "trade_date", fill("_raw").alias("value")))
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-row trailing sample deviation of the close, then the cross-sectional fill."""
     bars = _tables(spark, data_dir).day_bars.select("symbol", "trade_date", roll_std("close", 20).alias("_raw"))
-    return present(bars.select("symbol", "trade_date", fill("_raw").alias("value")))
+    return present(with_date_means(bars, ["_raw"]).select("symbol", "trade_date", fill("_raw").alias("value")))
 
 
 def cross_section_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing volume ratios replaced by their date's mean over all symbols."""
-    basics = _tables(spark, data_dir).daily_basic
+    basics = with_date_means(_tables(spark, data_dir).daily_basic, ["volume_ratio"])
     return present(basics.select("symbol", "trade_date", fill("volume_ratio").alias("value")))
 
 
 def conditional_reversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minus the filled turnover where the filled volume ratio is below its date mean, else 0."""
-    basics = _tables(spark, data_dir).daily_basic.select(
-        "symbol", "trade_date", fill("turnover_rate").alias("a"), fill("volume_ratio").alias("b")
+    basics = staged(_tables(spark, data_dir).daily_basic.select(*KEYS, "turnover_rate", "volume_ratio"), "reversal")
+    filled = with_date_means(basics, ["turnover_rate", "volume_ratio"]).select(
+        *KEYS, fill("turnover_rate").alias("a"), fill("volume_ratio").alias("b")
     )
-    raw = basics.select("symbol", "trade_date", reversal("a", "b", fill=False).alias("_raw"))
-    return present(raw.select("symbol", "trade_date", fill("_raw").alias("value")))
+    raw = with_date_means(filled, ["b"]).select(*KEYS, reversal("a", "b").alias("_raw"))
+    return present(with_date_means(raw, ["_raw"]).select(*KEYS, fill("_raw").alias("value")))
 
 
 def join_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Cross-sectional operators: statistics over all symbols of one date.
 
-The date mean is a window partitioned by ``trade_date`` with no ordering, so
-Catalyst computes it with one hash exchange on the date and no sort.  A date
-holds one row per symbol, so no partition grows with the length of history.
-Sibling factors that need the same date mean share that exchange when they
-are added to the same frame.
+:func:`with_date_means` computes the date means of a frame in one aggregate,
+combined map-side, and broadcasts them back: the result holds one row per
+trading day, however many symbols there are.  No task gathers the rows of a
+date, and the frame itself isn't shuffled.  The operators below are plain
+column expressions over such a frame.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import ColumnLike, as_column, below_with_tolerance
@@ -19,40 +19,42 @@ from panelforge.functions.columns import ColumnLike, as_column, below_with_toler
 DATE = "trade_date"
 
 
-def by_date(keys: Sequence[str] = (DATE,)) -> WindowSpec:
-    return Window.partitionBy(*keys)
+def _mean_name(x: str) -> str:
+    return f"_{x}_date_mean"
 
 
-def date_mean(x: ColumnLike, keys: Sequence[str] = (DATE,)) -> Column:
-    """Mean of the non-NULL values of ``x`` on the row's date; NULL when there are none."""
-    return F.avg(as_column(x)).over(by_date(keys))
+def with_date_means(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``frame`` with the date means of ``columns``, for :func:`date_mean` to read.
 
+    Means nothing reads are pruned away.  The frame is read twice, so a costly
+    one is best written out first.  A row without a date has no mean.
+    """
+    means = frame.groupBy(F.col(DATE).alias("_mean_date")).agg(*(F.avg(c).alias(_mean_name(c)) for c in columns))
+    return frame.join(F.broadcast(means), F.col(DATE) == F.col("_mean_date"), "left").drop("_mean_date")
+
+
+def date_mean(x: str) -> Column:
+    """Mean of the non-NULL values of column ``x`` on the row's date; NULL when there are none."""
+    return F.col(_mean_name(x))
 
-def cross_section_fill(x: ColumnLike, keys: Sequence[str] = (DATE,)) -> Column:
+
+def cross_section_fill(x: str) -> Column:
     """Replace NULL by the date mean; an all-NULL date stays NULL.
 
     Non-NULL values are unchanged and the date mean is unchanged by the fill.
     """
-    c = as_column(x)
-    return F.coalesce(c, date_mean(c, keys))
+    return F.coalesce(F.col(x), date_mean(x))
 
 
-def conditional_reversal(
-    a: ColumnLike,
-    b: ColumnLike,
-    keys: Sequence[str] = (DATE,),
-    rel_tol: float = 1e-12,
-    fill: bool = True,
-) -> Column:
-    """``-a`` where ``b`` is below its date mean, else ``0.0``; then filled.
+def conditional_reversal(a: str, b: str, rel_tol: float = 1e-12) -> Column:
+    """``-a`` where ``b`` is below its date mean, else ``0.0``.
 
     "Below" means ``b < mu - rel_tol * |mu|``: a ``b`` equal to the mean up to
     rounding is not below, so the result does not depend on summation order.
-    A NULL ``b`` or mean is never below.
+    A NULL ``b`` or mean is never below.  A NULL ``a`` leaves a NULL, which
+    :func:`cross_section_fill` fills in a second pass.
     """
-    a, b = as_column(a), as_column(b)
-    signal = F.when(below_with_tolerance(b, date_mean(b, keys), rel_tol), -a).otherwise(F.lit(0.0))
-    return cross_section_fill(signal, keys) if fill else signal
+    return F.when(below_with_tolerance(F.col(b), date_mean(b), rel_tol), -F.col(a)).otherwise(F.lit(0.0))
 
 
 def global_reversal(a: ColumnLike, b: ColumnLike, overall_mean: ColumnLike, rel_tol: float = 1e-12) -> Column:

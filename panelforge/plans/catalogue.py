@@ -9,13 +9,14 @@ A factor is computed on a *spine*, the table that fixes its rows:
 
 Each factor is a list of :class:`Step` objects.  A step adds one column and
 is either a per-symbol window step (``kind="symbol"``), a per-date step
-(``kind="date"``), a plain row expression, or a whole-table step
+(``kind="date"``, which may read the date means of its inputs), a plain row
+expression, or a whole-table step
 (``kind="table"``) whose ``build`` receives the frame so far and may compare
 rows with a statistic of the whole frame (a scalar subquery: one partial
 aggregate per task, no window over one partition).  Steps read the spine's
 columns and the columns of earlier steps by name.  :func:`add_factors`
 schedules all requested steps together, so that sibling factors share one
-shuffle per change between symbol order and date grouping.
+shuffle per run of symbol windows and one aggregate per run of date means.
 """
 
 from __future__ import annotations
@@ -27,8 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions import fill_constant, row_max, safe_ratio
-from panelforge.operators.cross_section import conditional_reversal, cross_section_fill, global_reversal
+from panelforge.operators.cross_section import (
+    conditional_reversal,
+    cross_section_fill,
+    global_reversal,
+    with_date_means,
+)
 from panelforge.operators.timeseries import previous_value, rolling_mean, rolling_std, rolling_sum
+from panelforge.session import staged
 
 SYMBOL_STEP = "symbol"
 DATE_STEP = "date"
@@ -148,7 +155,7 @@ def reversal_factor(
     with its mean over the whole frame, computed once as a scalar subquery.
     """
     if scope == "date":
-        raw = Step(_raw(name), DATE_STEP, (a, b), lambda: conditional_reversal(a, b, fill=False))
+        raw = Step(_raw(name), DATE_STEP, (a, b), lambda: conditional_reversal(a, b))
     elif scope == "global":
         raw = Step(
             _raw(name), TABLE_STEP, (a, b), lambda frame: global_reversal(a, b, frame.select(F.avg(b)).scalar())
@@ -395,9 +402,38 @@ def factor_steps(catalogue: Catalogue, names: Iterable[str]) -> list[Step]:
 
 
 def add_factors(frame: DataFrame, names: Iterable[str], catalogue: Catalogue = CATALOGUE) -> DataFrame:
-    """Add the requested factors (and their prerequisites) as columns of ``frame``."""
-    steps = factor_steps(catalogue, names)
-    for group in schedule(steps, set(frame.columns)):
+    """Add the requested factors as columns of ``frame``.
+
+    Date means read the frame a second time.  A chain that takes them at more
+    than one point between symbol windows would double its plan at each, so
+    the frame is written out under the work root before each of them; a chain
+    with one such point runs as a single job.
+    """
+    names = list(names)
+    spine = set(frame.columns)
+    groups = schedule(factor_steps(catalogue, names), spine)
+    points = _mean_points(groups)
+    for p, group in enumerate(groups):
+        if p in points and len(points) > 1:
+            needed = spine | set(names) | {i for g in groups[p:] for s in g for i in s.inputs}
+            frame = staged(frame.select([c for c in frame.columns if c in needed]), "factors")
+        columns = frame.columns
+        averaged = sorted({i for s in group if s.kind == DATE_STEP for i in s.inputs})
+        if averaged:
+            frame = with_date_means(frame, averaged)
         built = [(s.build(frame) if s.kind == TABLE_STEP else s.build()).alias(s.name) for s in group]
-        frame = frame.select("*", *built)
+        frame = frame.select(*columns, *built)
     return frame
+
+
+def _mean_points(groups: list[list[Step]]) -> set[int]:
+    """Phases whose date means are the first since the spine or since symbol windows."""
+    points: set[int] = set()
+    windowed = True
+    for p, group in enumerate(groups):
+        kinds = {s.kind for s in group}
+        if windowed and DATE_STEP in kinds:
+            points.add(p)
+            windowed = False
+        windowed = windowed or SYMBOL_STEP in kinds
+    return points

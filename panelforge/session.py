@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +58,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the work root for one run's output."""
     return f"{work_root(spark)}/panelforge/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` under the work root and read it back.
+
+    What follows starts from shared files: it may read the frame several times
+    at little cost, and a lost executor does not make the earlier steps run again.
+    """
+    path = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions import clip_values, normal_cvar_multiplier, normal_var_multiplier, safe_ratio
 from panelforge.operators.calendar import add_trading_days, extend_next_trading_day
-from panelforge.operators.cross_section import conditional_reversal, cross_section_fill
+from panelforge.operators.cross_section import conditional_reversal, cross_section_fill, with_date_means
 from panelforge.operators.intraday import bar_vwap, session_smoothed_volume, session_tide
 from panelforge.operators.joins import join_first_match, nulls_last
 from panelforge.operators.risk import rolling_var_cvar, tail_risk
@@ -54,7 +54,7 @@ def test_rolling_three_rows(spark, how, expected):
 def test_cross_section_fill(spark):
     rows = [("A", day(0), 1.0), ("B", day(0), None), ("C", day(0), 3.0), ("A", day(1), None), ("B", day(1), None)]
     df = spark.createDataFrame(rows, "symbol string, trade_date date, x double")
-    got = {(r.symbol, r.trade_date): r.v for r in df.select("symbol", "trade_date", cross_section_fill("x").alias("v")).collect()}
+    got = {(r.symbol, r.trade_date): r.v for r in with_date_means(df, ["x"]).select("symbol", "trade_date", cross_section_fill("x").alias("v")).collect()}
     assert got[("B", day(0))] == 2.0 and got[("A", day(0))] == 1.0 and got[("C", day(0))] == 3.0
     assert got[("A", day(1))] is None and got[("B", day(1))] is None
 
@@ -62,7 +62,7 @@ def test_cross_section_fill(spark):
 def test_conditional_reversal_with_a_tie(spark):
     rows = [("A", day(0), 1.0, 0.1), ("B", day(0), 2.0, 0.2), ("C", day(0), 3.0, 0.3)]
     df = spark.createDataFrame(rows, "symbol string, trade_date date, a double, b double")
-    got = dict(df.select("symbol", conditional_reversal("a", "b").alias("v")).collect())
+    got = dict(with_date_means(df, ["b"]).select("symbol", conditional_reversal("a", "b").alias("v")).collect())
     assert got == {"A": -1.0, "B": 0.0, "C": 0.0}
 
 

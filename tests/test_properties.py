@@ -203,3 +203,16 @@ def test_tide_reduces_sessions_after_two_shuffles_of_the_minute_feed(spark, tiny
     # De-duplication on the bar key, then one shuffle by session for the window and the reduction.
     assert len(exchanges) == 2
     assert "trade_time" in exchanges[-1] and "trade_time" not in exchanges[0]
+
+
+def test_no_task_gathers_the_rows_of_a_date(spark, tiny_dir):
+    for name in ("shio", "interDayReturn_avg20", "interDayReturnReverse", "umrTR10", "riskTurnoverRate"):
+        plan = _plan(compute_long(MarketTables(spark, tiny_dir), [name]))
+        windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+        assert not any("windowspecdefinition(trade_date" in line for line in windows), name
+
+
+def test_one_run_of_date_means_shares_the_shuffles_of_the_minute_feed(spark, tiny_dir):
+    tide = compute_long(MarketTables(spark, tiny_dir), ["shio"])
+    tide.collect()
+    assert "ReusedExchange" in _plan(tide)
