@@ -109,15 +109,16 @@ class FactorStore:
         return df.select(*self.keys, "factor", "value")
 
     def _layout(self, df: DataFrame) -> DataFrame:
-        """One task per store folder's rows, sorted by key for row-group skipping.
+        """Rows gathered by store folder and sorted by key for row-group skipping.
 
-        A daily ``(month, factor)`` group holds at most one row per symbol and
-        trading day of that month; the minute store also splits by day, so a
-        group holds at most one session grid per symbol.  Neither grows with
-        the length of history or with how busy one symbol is.
+        A folder's rows share a task while they are few, which keeps files few.
+        Adaptive execution splits a folder that outgrows the advisory partition
+        size over several tasks, so no task grows with the number of symbols.
         """
-        spread = ["month", "factor"] + (["trade_date"] if self.frequency == "minute" else [])
-        return df.repartition(*spread).sortWithinPartitions("factor", *self.keys)
+        return self._sorted(df.hint("rebalance", "month", "factor"))
+
+    def _sorted(self, df: DataFrame) -> DataFrame:
+        return df.sortWithinPartitions("month", "factor", *self.keys)
 
     def _stage(self, df: DataFrame, label: str) -> str:
         folder = f"{self.path}.{label}-{uuid.uuid4().hex[:12]}"
@@ -205,11 +206,12 @@ class FactorStore:
 
         ``stage`` is a folder in the store's layout, such as the merge stage an
         upsert keeps when its last step fails; partitions it does not hold are
-        left alone.  The stage itself is not removed.
+        left alone.  The stage itself is not removed.  Its files already have the
+        store's layout, so its rows are copied without a shuffle.
         """
         staged = self.spark.read.schema(self.file_schema).parquet(stage)
         (
-            self._layout(staged)
+            self._sorted(staged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "factor")

@@ -49,3 +49,23 @@ def test_dates_that_the_calendar_leaves_out_count_from_the_last_trading_day(spar
 def test_codes_compare_without_any_white_space_around(spark):
     codes = spark.createDataFrame([("1.xa\t",), (" 1.XA\r\n",), ("1.XA",)], "c string")
     assert codes.select(normalise_code("c").alias("c")).distinct().count() == 1
+
+
+def test_a_large_day_of_one_factor_spreads_over_several_tasks(spark):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr(
+        "concat(id, '.XA') AS symbol", "DATE '2024-03-05' AS trade_date", "'f' AS factor", "rand(1) AS value"
+    )
+
+    def files(purpose):
+        store = FactorStore(spark, fresh_folder(spark, purpose))
+        store.upsert(rows)
+        assert store.read().count() == 200_000
+        return len(spark.read.parquet(store.path).inputFiles())
+
+    assert files("small") == 1
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "512k")
+    try:
+        assert files("large") > 1
+    finally:
+        spark.conf.unset(setting)
