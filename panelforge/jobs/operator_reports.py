@@ -46,8 +46,10 @@ from panelforge.plans.catalogue import CATALOGUE, ROW_STEP, Catalogue, Factor, S
 from panelforge.plans.compute import compute_long, compute_wide
 from panelforge.plans.frames import filter_date_range as in_range, prepared_minute_bars
 from panelforge.plans.minute import minute_factors
-from panelforge.session import staged
+from panelforge.plans.runs import run_daily
+from panelforge.session import fresh_folder, staged
 from panelforge.sources.catalog import DAY_BARS, project_indicators as project
+from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables, read_raw
 
 KEYS = ["symbol", "trade_date"]
@@ -207,10 +209,11 @@ def day_range_factor() -> Factor:
 
 
 def custom_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user factor registered in a copy of the catalogue and computed like built-ins."""
+    """A user factor registered in a copy of the catalogue, computed and stored like built-ins."""
     catalogue: Catalogue = CATALOGUE.copy()
     catalogue.register(day_range_factor())
-    return present(compute_long(_tables(spark, data_dir), ["dayRange"], catalogue=catalogue))
+    store = FactorStore(spark, fresh_folder(spark, "day_store"))
+    return present(run_daily(_tables(spark, data_dir), store, ["dayRange"], catalogue=catalogue))
 
 
 def family_prepare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ A factor is computed on a *spine*, the table that fixes its rows:
 * ``day``      clean daily bars, one row per ``(symbol, trade_date)``;
 * ``basic``    clean daily fundamentals;
 * ``session``  one row per minute-bar session, carrying the raw tide slopes;
-* ``minute``   clean minute bars (tail-risk factors, see ``plans.minute``).
+* ``minute``   clean minute bars (tail-risk factors, see ``plans.minute``);
+* any name given to :meth:`Catalogue.register_sessions`: one row per session
+  with the columns of a user's own aggregate of its minute bars.
 
 Each factor is a list of :class:`Step` objects.  A step adds one column and
 is either a per-symbol window step (``kind="symbol"``), a per-date step
@@ -42,6 +44,9 @@ DATE_STEP = "date"
 ROW_STEP = "row"
 TABLE_STEP = "table"
 
+BUILT_IN_SPINES = ("day", "basic", "session", "minute")
+FrameFunction = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Step:
@@ -67,7 +72,7 @@ class Factor:
     depends: tuple[str, ...]
     steps: tuple[Step, ...]
     frequency: str = "day"
-    needs: tuple[str, ...] = ()  # extra spine inputs, e.g. "pct_chg", "turnover"
+    needs: tuple[str, ...] = ()  # extra measures, e.g. "turnover", "stockBasic_pe", "stockDayIndex_close"
     enabled: bool = True
     description: str = ""
 
@@ -81,6 +86,8 @@ class Catalogue:
     """Registry of factors by name; user factors are registered the same way."""
 
     factors: dict[str, Factor] = field(default_factory=dict)
+    preparations: dict[str, FrameFunction] = field(default_factory=dict)  # by family
+    session_aggregates: dict[str, FrameFunction] = field(default_factory=dict)  # by spine
 
     def register(self, factor: Factor) -> Factor:
         if factor.name in self.factors:
@@ -88,6 +95,24 @@ class Catalogue:
         self.factors[factor.name] = factor
         return factor
 
+    def register_preparation(self, family: str, prepare: FrameFunction) -> None:
+        """Run ``prepare`` once on the working table for all factors of ``family``.
+
+        It adds columns to the spine's rows, or to the minute bars ahead of a
+        user's session aggregate.  It may look at other bars of a session;
+        what reads earlier days belongs in a step, where a refresh finds its
+        look-back.
+        """
+        if family in self.preparations:
+            raise ValueError(f"family {family!r} already has a preparation")
+        self.preparations[family] = prepare
+
+    def register_sessions(self, spine: str, aggregate: FrameFunction) -> None:
+        """Name a spine made by ``aggregate``: minute bars in, one row per ``(symbol, trade_date)`` out."""
+        if spine in (*BUILT_IN_SPINES, *self.session_aggregates):
+            raise ValueError(f"spine {spine!r} already exists")
+        self.session_aggregates[spine] = aggregate
+
     def __getitem__(self, name: str) -> Factor:
         try:
             return self.factors[name]
@@ -126,7 +151,7 @@ class Catalogue:
         return order
 
     def copy(self) -> Catalogue:
-        return Catalogue(dict(self.factors))
+        return Catalogue(dict(self.factors), dict(self.preparations), dict(self.session_aggregates))
 
 
 def _raw(name: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators.reshape import to_long_format, union_factors
 from panelforge.plans.catalogue import CATALOGUE, ENABLED_DAILY, Catalogue, add_factors
-from panelforge.plans.frames import DateLike, basic_frame, day_frame, session_frame
+from panelforge.plans.frames import DateLike, basic_frame, day_frame, filter_date_range, session_frame
 from panelforge.plans.minute import minute_factors
 from panelforge.sources.market import MarketTables
 
@@ -42,16 +42,21 @@ def spine_frame(
     **options,
 ) -> DataFrame:
     """The working table of one spine with the inputs the requested factors need."""
-    needs: set[str] = set()
-    for n in catalogue.closure(names):
-        needs.update(catalogue[n].needs)
+    factors = [catalogue[n] for n in catalogue.closure(names)]
+    needs = tuple(sorted({need for f in factors for need in f.needs}))
     if spine == "day":
-        return day_frame(tables, start, end, tuple(sorted(needs)))
-    if spine == "basic":
-        return basic_frame(tables, start, end)
-    if spine == "session":
-        return session_frame(tables, start, end, **options)
-    raise ValueError(f"no working table for spine {spine!r}")
+        frame = day_frame(tables, start, end, needs)
+    elif spine == "basic":
+        frame = basic_frame(tables, start, end, needs)
+    elif spine == "session":
+        frame = session_frame(tables, start, end, **options)
+    elif spine in catalogue.session_aggregates:
+        frame = filter_date_range(tables.minute_bars, start, end)
+    else:
+        raise ValueError(f"no working table for spine {spine!r}")
+    for family in sorted({f.family for f in factors} & catalogue.preparations.keys()):
+        frame = catalogue.preparations[family](frame)
+    return catalogue.session_aggregates[spine](frame) if spine in catalogue.session_aggregates else frame
 
 
 def compute_wide(

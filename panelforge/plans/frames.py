@@ -9,11 +9,13 @@ date column, so Parquet row groups outside the range are skipped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.operators.intraday import session_smoothed_volume, session_tide
+from panelforge.sources.catalog import DAY_BASIC, DAY_INDEX
 from panelforge.sources.market import MarketTables
 
 DateLike = dt.date | str | None
@@ -50,8 +52,27 @@ def filter_date_range(df: DataFrame, start: DateLike = None, end: DateLike = Non
     return df.where(date_range_predicate(column, start, end))
 
 
+# Names a factor may ask for -> column of the clean table.
+BENCHMARK_MEASURES = {"pct_chg": "pct_chg", **DAY_INDEX.indicators}
+BASIC_MEASURES = {"turnover": "turnover_rate", **DAY_BASIC.indicators}
+
+
+def _measures(needs: Iterable[str], known: dict[str, str]) -> list[Column]:
+    return [F.col(known[n]).alias(n) for n in needs if n in known]
+
+
+def _check_known(needs: Iterable[str], known: dict[str, str]) -> None:
+    unknown = sorted(set(needs) - known.keys())
+    if unknown:
+        raise KeyError(f"unknown measures {unknown}")
+
+
 def day_frame(tables: MarketTables, start: DateLike = None, end: DateLike = None, needs: tuple[str, ...] = ()) -> DataFrame:
-    """Clean daily bars in range, with the benchmark change and turnover when needed.
+    """Clean daily bars in range, with the measures of the benchmark and the fundamentals in ``needs``.
+
+    Measures go by their full names, such as ``stockBasic_pe`` or
+    ``stockDayIndex_close``; ``pct_chg`` and ``turnover`` are short for the
+    benchmark's change and the turnover rate.  Unknown names raise ``KeyError``.
 
     The benchmark holds one row per trading day, so its size is bounded by
     the calendar, not by the number of symbols, and it is broadcast.  The
@@ -61,19 +82,22 @@ def day_frame(tables: MarketTables, start: DateLike = None, end: DateLike = None
     bars = filter_date_range(tables.day_bars, start, end).select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume", "amount"
     )
-    if "pct_chg" in needs:
-        bench = filter_date_range(tables.benchmark_index, start, end).select("trade_date", "pct_chg")
+    of_bench, of_basics = _measures(needs, BENCHMARK_MEASURES), _measures(needs, BASIC_MEASURES)
+    _check_known(needs, BENCHMARK_MEASURES | BASIC_MEASURES)
+    if of_bench:
+        bench = filter_date_range(tables.benchmark_index, start, end).select("trade_date", *of_bench)
         bars = bars.join(F.broadcast(bench), "trade_date", "left")
-    if "turnover" in needs:
-        basics = filter_date_range(tables.daily_basic, start, end).select(
-            "symbol", "trade_date", F.col("turnover_rate").alias("turnover")
-        )
+    if of_basics:
+        basics = filter_date_range(tables.daily_basic, start, end).select("symbol", "trade_date", *of_basics)
         bars = bars.join(basics, ["symbol", "trade_date"], "left")
     return bars
 
 
-def basic_frame(tables: MarketTables, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    return filter_date_range(tables.daily_basic, start, end).select("symbol", "trade_date", "turnover_rate")
+def basic_frame(tables: MarketTables, start: DateLike = None, end: DateLike = None, needs: tuple[str, ...] = ()) -> DataFrame:
+    """Clean fundamentals in range: the turnover rate and the measures in ``needs``."""
+    _check_known(needs, BASIC_MEASURES)
+    basics = filter_date_range(tables.daily_basic, start, end)
+    return basics.select("symbol", "trade_date", "turnover_rate", *_measures(needs, BASIC_MEASURES))
 
 
 def prepared_minute_bars(

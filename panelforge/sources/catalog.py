@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.sources.market import BASIC_MEASURES
+
 
 @dataclass(frozen=True)
 class Source:
@@ -58,13 +60,7 @@ MINUTE_BARS = Source(
 DAY_BASIC = Source(
     "stockBasic",
     ("symbol", "trade_date"),
-    _measures(
-        "stockBasic",
-        (
-            "turnover_rate", "turnover_rate_f", "volume_ratio", "pe", "pe_ttm", "pb", "ps", "ps_ttm",
-            "dv_ratio", "dv_ttm", "total_share", "float_share", "free_share", "total_mv", "circ_mv",
-        ),
-    ),
+    _measures("stockBasic", BASIC_MEASURES),
 )
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from panelforge.jobs import factor_reports, factor_sql, loading, operator_reports, operator_sql, store_jobs
+from panelforge.jobs import factor_reports, factor_sql, loading, operator_reports, operator_sql, store_jobs, user_factors
 
 FACTOR_REPORTS = list(factor_sql.DAY_FACTOR_SQL) + list(factor_sql.TIDE_FACTOR_SQL) + ["var240_m120", "cvar240_m120"]
 OPERATOR_REPORTS = [
@@ -21,11 +21,12 @@ LOAD_REPORTS = ["load_daily_bars", "load_minute_bars", "load_daily_basic", "load
 STORE_JOBS = [
     "tide_factor_run", "store_rebuild", "store_upsert", "factor_panel_wide", "minute_factor_run",
     "minute_factor_refresh", "factor_coverage", "minute_late_bar_reprocess",
+    "earnings_yield", "closing_volume_share",
 ]
 
 
 def report_and_sql(name: str):
-    for module in (factor_reports, operator_reports, loading, store_jobs):
+    for module in (factor_reports, operator_reports, loading, store_jobs, user_factors):
         if hasattr(module, name):
             fn = getattr(module, name)
             break
@@ -33,7 +34,8 @@ def report_and_sql(name: str):
         factor_sql.DAY_FACTOR_SQL.get(name)
         or factor_sql.TIDE_FACTOR_SQL.get(name)
         or getattr(factor_sql, f"{name.upper()}_SQL", None)
-        or getattr(operator_sql, f"{name.upper()}_SQL")
+        or getattr(operator_sql, f"{name.upper()}_SQL", None)
+        or getattr(user_factors, f"{name.upper()}_SQL")
     )
     return fn, sql
 
@@ -104,7 +106,8 @@ def test_factor_preview_rows_come_from_the_factors(spark, tiny_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["minute_factor_refresh", "minute_late_bar_reprocess", "daily_factor_run", "refresh_with_lookback", "factor_coverage"],
+    ["minute_factor_refresh", "minute_late_bar_reprocess", "daily_factor_run", "refresh_with_lookback", "factor_coverage",
+     "earnings_yield", "closing_volume_share"],
 )
 def test_store_job_matches_sql_on_odd_rows(spark, duck, odd_dir, name):
     assert_same(spark, duck, odd_dir, name)
