@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from panelforge.llm.text import column_values
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)",
     re.S,
 )
+_ATTRS = re.compile(r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>")
 _ATTR = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-_HIDDEN = {"script", "style", "head", "template", "noscript", "iframe", "object", "svg", "audio", "video", "canvas", "datalist", "noembed", "noframes", "dialog"}
+_HIDDEN = {"script", "style", "head", "title", "template", "noscript", "iframe", "object", "svg", "audio", "video", "canvas", "datalist", "noembed", "noframes", "dialog"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}
 _BLOCK = _SPACED | {
@@ -41,6 +41,10 @@ _IMPLIED = {
     "body": ({"head"}, set()),
 }
 _CLOSES_P = _BLOCK - {"body", "html", "li", "dt", "dd", "tr", "option", "caption", "legend", "summary"}
+#: Elements nested deeper than this become siblings, as browsers do at a depth of their own.
+_DEEPEST = 256
+#: Columns are aligned by their cells of up to so many characters; longer ones run over.
+_WIDEST = 80
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
 
@@ -55,14 +59,29 @@ class Node:
 
 
 def build_tree(source: str) -> Node:
-    """Parse a page leniently: missing end tags are implied, stray ones ignored."""
+    """Parse a page leniently: missing end tags are implied, stray ones ignored.
+
+    A tag ends at the first ``>`` outside quotes.  Once a quote stays open to
+    the page's end, later tags end at the next ``>``, so no page is scanned
+    more than a few times.
+    """
     root = Node("#root")
     stack = [root]
     at = 0
+    quotes = True
     while m := _TOKEN.search(source, at):
         if m.start() > at:
             stack[-1].children.append(html.unescape(source[at : m.start()]))
         at = m.end()
+        attrs = ""
+        if m["tag"]:
+            inside = _ATTRS.match(source, at) if quotes else None
+            quotes = inside is not None
+            end = inside.end() - 1 if inside else source.find(">", at)
+            if end < 0:
+                at = m.start()
+                break
+            attrs, at = source[m.end() : end], end + 1
         if m["cdata"]:
             stack[-1].children.append(m["cdata"])
         if not m["tag"]:
@@ -77,14 +96,16 @@ def build_tree(source: str) -> Node:
                     break
             continue
         _close_implied(stack, tag)
-        node = _element(tag, m["attrs"])
+        node = _element(tag, attrs)
+        if len(stack) > _DEEPEST:
+            node.visible = stack.pop().visible and node.visible
         stack[-1].children.append(node)
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             if node.visible and tag not in _HIDDEN:
                 node.children.append(html.unescape(source[at : end.start() if end else len(source)]))
             at = end.end() if end else len(source)
-        elif tag not in _VOID and not m["attrs"].endswith("/"):
+        elif tag not in _VOID and not attrs.endswith("/"):
             stack.append(node)
     stack[-1].children.append(html.unescape(source[at:]))
     return root
@@ -254,7 +275,8 @@ def _table(table: Node, page: _Page) -> None:
     for row in rows:
         if len(row) > 1:
             for i, cell in enumerate(row):
-                widths[i] = max(widths.get(i, 0), len(cell))
+                if len(cell) <= _WIDEST:
+                    widths[i] = max(widths.get(i, 0), len(cell))
     for row in rows:
         page.put("  ".join(c.ljust(widths.get(i, 0)) for i, c in enumerate(row)).rstrip())
 
@@ -262,7 +284,8 @@ def _table(table: Node, page: _Page) -> None:
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """``page_id``, visible ``text`` and its number of characters, one row per input row.
 
-    NULL or empty pages give an empty text.  Other columns are ignored.
+    NULL or empty pages give an empty text, and any mark-up is read without an
+    error, however deep it nests.  Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -166,6 +166,14 @@ def test_odd_pages_have_a_text(spark):
     assert len(got) == len(pages) and html_text.extract_text(frame.limit(0)).count() == 0
 
 
+def test_deep_and_broken_pages_render_whole():
+    assert html_text.render("<table><tr><td>" * 3000 + "deep") == "deep"
+    assert html_text.render("<div hidden>" + "<b>" * 3000 + "hidden") == ""
+    assert html_text.render("<title>T</title><p title='a>b'>one</p><a title=\"open>two</a> <b>three") == "one\n\ntwo three"
+    wide = html_text.render("<table><tr><td>" + "w" * 5000 + "<td>x" + "<tr><td>a<td>b" * 500)
+    assert wide.count("b") == 500 and len(wide) < 10_000
+
+
 RULES = (urls.AddressRule("block", "bad.example/"), urls.AddressRule("allow", "good.example/"), urls.AddressRule("allow", "bad.example/ok/"))
 
 
