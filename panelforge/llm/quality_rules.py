@@ -77,6 +77,8 @@ def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
     """The rules by rejections per second of work, measured on ``sample``.
 
     The order decides only how soon a bad document is dropped, never whether.
+    The facts are counted for every document anyway, so a rule costs what it
+    computes beyond them.
     """
     sample = stored(sample, "rule-sample")
     n, *rejected = sample.agg(F.count("*"), *(F.count_if(r.fails()) for r in rules)).first()
@@ -103,7 +105,8 @@ def judge_quality(
 
     ``rules`` default to the base and style rules and may use any column of
     :func:`text_facts`.  A bounded sample, spread by a hash, only sets their
-    order.  Empty and NULL texts fail for lack of words; repeated rows are
+    order, so ``failed_rule`` may name another failed rule in another run, while
+    ``kept`` is always the same.  Empty and NULL texts fail for lack of words; repeated rows are
     judged one by one; an empty table gives an empty result.
     """
     rules = list(rules) if rules is not None else base_rules() + style_rules()

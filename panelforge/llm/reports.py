@@ -88,7 +88,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     for rule in quality_rules.base_rules():
         base_failed = base_failed | rule.fails()
     facts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select(*facts, base_failed.alias("base_failed"), "kept", "failed_rule")
+    return judged.select(*facts, base_failed.alias("base_failed"), "kept")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
