@@ -23,13 +23,23 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality_model.fit_quality_model(docs, reports.table(spark, data_dir, "labels"))
-    return quality_model.score_quality(docs, model).where(F.col("score") >= reports.GOOD_SCORE).drop("score")
+    scored = quality_model.score_quality(docs, model, score_col="_quality")
+    return scored.where(F.col("_quality") >= reports.GOOD_SCORE).drop("_quality")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where("NOT kept"))
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Of rows that repeat both an id and its text, one stays.
+    """
+    groups = stored(near_duplicates.near_duplicates(docs), "groups")
+    left = _without(docs, groups.where("NOT kept"))
+    repeated = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(left, repeated).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -154,20 +154,20 @@ def fit_quality_model(
     return train_trees(x, rows["_label"].to_numpy(float), settings)
 
 
-def score_quality(docs: DataFrame, model: TreeModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is of good quality.
+def score_quality(docs: DataFrame, model: TreeModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col``, the probability that a text is of good quality.
 
     Whole texts are scored; NULL and empty texts get the score of an empty
-    text.  A column named ``score`` is replaced; rows are kept one by one.
+    text.  A column of that name is replaced; rows are kept one by one.
     """
-    columns = [c for c in docs.columns if c != "score"]
-    schema = docs.select(*(F.col(f"`{c}`") for c in columns)).schema.add("score", "double")
+    columns = [c for c in docs.columns if c != score_col]
+    schema = docs.select(*(F.col(f"`{c}`") for c in columns)).schema.add(score_col, "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in column_values(batches):
             texts = batch.column(batch.schema.get_field_index("_text"))
             stats = np.array([text_statistics(t.as_py()) for t in texts], float).reshape(-1, N_FEATURES)
             kept = [batch.column(i) for i in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(model.scores(stats), pa.float64())], [*columns, "score"])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(model.scores(stats), pa.float64())], [*columns, score_col])
 
     return docs.select(*(F.col(f"`{c}`") for c in columns), F.col(text_col).cast("binary").alias("_text")).mapInArrow(run, schema)
