@@ -26,6 +26,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 #: Text that may hold personal data: digits and @, with gaps of up to 40 characters.
 _REGION = re.compile(r"[0-9@](?:[^0-9@]{0,40}+[0-9@])*+")
+_DIGITS = re.compile(r"[0-9]+")
+_LAST_DIGITS = re.compile(r"[0-9]*\Z")
+#: What may stand between the digit groups of one number.
+_JOINT = {"card": re.compile(r"[\x20-]"), "phone": re.compile(r"[\x20()./-]+")}
+#: With a plus, or in front of a bracketed area code.
+_COUNTRY_CODE = re.compile(r"(?:\+[0-9]{1,3}[\x20().-]{0,3}|(?<![0-9])(?<![0-9][\x20./-])[0-9]{1,3}\x20?\()\Z")
+_GROUP_BEFORE = re.compile(r"(?<![0-9])[0-9]{1,4}[\x20().-]{1,2}\Z")
+_GROUP_AFTER = re.compile(r"[\x20().-]{1,2}[0-9]{1,4}(?![0-9])")
 _LOOSE_PHONE = re.compile(r"[+(0-9][\x20().0-9+/-]+[0-9]")
 _LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+\x20?@\x20?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
 
@@ -77,20 +85,68 @@ def _has_form(kind: str, value: str) -> bool:
     digits = "".join(_DIGIT.findall(value))
     if kind == "phone":
         return 9 <= len(digits) <= 15 and len(value) > len(digits)
-    return kind == "email" or (13 <= len(digits) <= 19 and _luhn(digits))
+    return 13 <= len(digits) <= 19 and _luhn(digits)
 
 
-def settled(kind: str, text: str, start: int, end: int) -> tuple[int, int] | None:
-    """The span found by the model, drawn to the ends of its number or address; None if it has no such form."""
-    form = {"email": _LOOSE_EMAIL, "phone": _LOOSE_PHONE, "card": _CARD}.get(kind)
+def _address(text: str, start: int, end: int) -> tuple[int, int] | None:
     begin = max(0, start - 4)
-    for m in form.finditer(text[begin : end + 4]) if form else ():
+    for m in _LOOSE_EMAIL.finditer(text[begin : end + 4]):
         a, b = begin + m.start(), begin + m.end()
-        if _has_form(kind, m[0]) and 2 * (min(b, end) - max(a, start)) > end - start:
+        if 2 * (min(b, end) - max(a, start)) > end - start:
             return a, b
     return None
 
 
+def _numbers(kind: str, text: str, groups: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The numbers of a kind made of neighbouring digit groups: as many digits as possible in as few numbers."""
+    best: list[tuple[int, int, list[tuple[int, int]]]] = [(0, 0, [])]
+    for j in range(1, len(groups) + 1):
+        best.append(best[j - 1])
+        end, digits = groups[j - 1][1], 0
+        for i in range(j - 1, -1, -1):
+            start = groups[i][0]
+            digits += groups[i][1] - start
+            if digits > 19 or (i < j - 1 and not _JOINT[kind].fullmatch(text, groups[i][1], groups[i + 1][0])):
+                break
+            if kind == "phone":
+                start -= text[max(0, start - 1) : start] == "("
+                start -= text[max(0, start - 1) : start] == "+"
+            if _has_form(kind, text[start:end]) and (best[i][0] + digits, best[i][1] - 1) > best[j][:2]:
+                best[j] = (best[i][0] + digits, best[i][1] - 1, [*best[i][2], (start, end)])
+    return best[-1][2]
+
+
+def settled(kind: str, text: str, start: int, end: int, known: Sequence[Span] = ()) -> list[tuple[int, int]]:
+    """The numbers or the address in a span found by the model, each drawn to its ends; none without such a form.
+
+    A number takes whole digit groups.  Of those beside the span it takes a
+    country code, and a short one only if it is incomplete without it.  Digits
+    of ``known`` spans belong to no other number.
+    """
+    if kind == "email":
+        place = _address(text, start, end)
+        return [place] if place else []
+    if kind not in _JOINT:
+        return []
+    # No number has more than 19 digits, so longer runs needn't be followed to their ends.
+    a = start - len(_LAST_DIGITS.search(text[max(0, start - 20) : start])[0]) if _DIGIT.match(text, start) else start
+    b = _DIGITS.match(text, end, end + 20) if _DIGIT.match(text, end - 1) else None
+    b = b.end() if b else end
+    first = a + (text[a : a + 1] == "(")
+    if kind == "phone" and (code := _COUNTRY_CODE.search(text[max(0, first - 10) : first])):
+        a = first - len(code[0])
+    before, after = _GROUP_BEFORE.search(text[max(0, a - 7) : a]), _GROUP_AFTER.match(text, b)
+    wider_a, wider_b = a - len(before[0]) if before else a, after.end() if after else b
+    for first, last in ((a, b), (a, wider_b), (wider_a, b), (wider_a, wider_b)):
+        near = [s for s in known if s[1] < last and first < s[2]]
+        groups = [m.span() for m in _DIGITS.finditer(text, first, last)]
+        found = _numbers(kind, text, [g for g in groups if all(g[1] <= s or e <= g[0] for _, s, e in near)])
+        taken = sum(max(0, min(y, end) - max(x, start)) for x, y in found)
+        if 2 * taken > end - start - sum(max(0, min(e, end) - max(s, start)) for _, s, e in near):
+            return found
+    return []
+
+
 def open_regions(text: str, known: Sequence[Span], context: int) -> list[tuple[int, int]]:
     """Stretches that may hold data beyond the ``known`` spans, with some context.
 
@@ -116,9 +172,10 @@ def added_spans(texts: Sequence[str], known: Sequence[list[Span]], model: SpanMo
     added: list[list[Span]] = [[] for _ in texts]
     for (i, a, _), found in zip(places, model.decode([texts[i][a:b] for i, a, b in places]), strict=True):
         for kind, start, end in found:
-            place = settled(KINDS[kind], texts[i], a + start, a + end)
-            if place and all(place[1] <= s or e <= place[0] for _, s, e in known[i] + added[i]):
-                added[i].append((KINDS[kind], *place))
+            taken = known[i] + added[i]
+            for place in settled(KINDS[kind], texts[i], a + start, a + end, taken):
+                if all(place[1] <= s or e <= place[0] for _, s, e in taken):
+                    added[i].append((KINDS[kind], *place))
     return added
 
 
@@ -159,7 +216,10 @@ def _loosened(text: str, spans: list[Span], variant: int) -> tuple[str, list[Spa
 
 def _undecided(text: str) -> bool:
     """Whether a text without pattern matches looks like data all the same; its label isn't known."""
-    return bool(_LOOSE_EMAIL.search(text)) or any(_has_form("phone", m[0]) for m in _LOOSE_PHONE.finditer(text))
+    if _LOOSE_EMAIL.search(text) or any(_has_form("phone", m[0]) for m in _LOOSE_PHONE.finditer(text)):
+        return True
+    # The model can't see check digits, so it learns a card's form only and settled() checks the digits.
+    return any(len(_DIGIT.findall(m[0])) >= 13 for m in _CARD.finditer(text))
 
 
 def labelled_windows(docs: DataFrame, settings: SpanSettings, text_col: str = "text") -> DataFrame:

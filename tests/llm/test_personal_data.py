@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from types import SimpleNamespace
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelforge.llm.personal_data import KINDS, find_personal_data, fit_personal_data_model, pattern_spans, written
+from panelforge.llm.personal_data import KINDS, added_spans, find_personal_data, fit_personal_data_model, pattern_spans, written
 from panelforge.llm.span_model import SpanSettings
 
 
@@ -59,3 +61,33 @@ def test_model_adds_looser_forms_and_keeps_pattern_matches(spark, prose):
     assert found > 45
     assert all(got[i].spans == "" for i in (360, 361, 362, 364))
     assert find_personal_data(docs.limit(0), model).count() == 0
+
+
+def _marked(text, *found):
+    """What stays of spans (kind, value) that a model finds in a text."""
+
+    def decode(regions):
+        for r in regions:
+            yield [(KINDS.index(k), r.index(v), r.index(v) + len(v)) for k, v in found if v in r]
+
+    known = pattern_spans(text)
+    added = added_spans([text], [known], SimpleNamespace(settings=SpanSettings(), decode=decode))[0]
+    return [(k, text[a:b]) for k, a, b in sorted(added, key=lambda s: s[1])]
+
+
+ONE, OTHER, PHONE = "7536784127813050", "4845168114407329", "+1 (826) 555-4081"
+
+
+@pytest.mark.parametrize(
+    ("text", "found", "want"),
+    [
+        (f"a {ONE} {OTHER} b", [("card", ONE), ("card", OTHER)], [("card", ONE), ("card", OTHER)]),
+        (f"a {ONE} {OTHER} b", [("card", f"{ONE} {OTHER}")], [("card", ONE), ("card", OTHER)]),
+        (f"a {OTHER} 12/27 b", [("card", f"{OTHER} 12/27")], [("card", OTHER)]),
+        (f"a {PHONE} 190.137.223.204 b", [("phone", PHONE)], [("phone", PHONE)]),
+        (f"a {PHONE} 190.137.223.204 b", [("phone", "(826) 555-4081 190")], [("phone", PHONE)]),
+        (f"a {PHONE} 190.137.223.204 b", [("phone", "1 (826) 555-40")], [("phone", PHONE)]),
+    ],
+)
+def test_numbers_next_to_others_are_found(text, found, want):
+    assert _marked(text, *found) == want
