@@ -36,6 +36,7 @@ _GROUP_BEFORE = re.compile(r"(?<![0-9])[0-9]{1,4}[\x20().-]{1,2}\Z")
 _GROUP_AFTER = re.compile(r"[\x20().-]{1,2}[0-9]{1,4}(?![0-9])")
 _LOOSE_PHONE = re.compile(r"[+(0-9][\x20().0-9+/-]+[0-9]")
 _LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+\x20?@\x20?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
+_DOMAIN_REST = re.compile(r"(?:(?<=@)\x20)?[A-Za-z0-9.-]*+")
 
 Span = tuple[str, int, int]
 
@@ -88,12 +89,21 @@ def _has_form(kind: str, value: str) -> bool:
     return 13 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _before(text: str, at: int) -> int:
+    """Start of the address characters that end at ``at``."""
+    while at and text[at - 1] in _LOCAL:
+        at -= 1
+    return at
+
+
 def _address(text: str, start: int, end: int) -> tuple[int, int] | None:
-    begin = max(0, start - 4)
-    for m in _LOOSE_EMAIL.finditer(text[begin : end + 4]):
-        a, b = begin + m.start(), begin + m.end()
-        if 2 * (min(b, end) - max(a, start)) > end - start:
-            return a, b
+    """The whole address around an @ in or next to a span."""
+    at = text.find("@", max(0, start - 4), end + 4)
+    while at >= 0:
+        m = _LOOSE_EMAIL.match(text, _before(text, at - (text[max(0, at - 1) : at] == " ")))
+        if m and 2 * (min(m.end(), end) - max(m.start(), start)) > end - start:
+            return m.span()
+        at = text.find("@", at + 1, end + 4)
     return None
 
 
@@ -151,7 +161,7 @@ def open_regions(text: str, known: Sequence[Span], context: int) -> list[tuple[i
     """Stretches that may hold data beyond the ``known`` spans, with some context.
 
     They have an @ or at least 9 digits outside of known spans, which every
-    plausible span needs.
+    plausible span needs.  An address is never cut.
     """
     regions = []
     for m in _REGION.finditer(text):
@@ -162,7 +172,9 @@ def open_regions(text: str, known: Sequence[Span], context: int) -> list[tuple[i
             at = max(at, end)
         left = "".join([*rest, text[at : m.end()]])
         if "@" in left or len(_DIGIT.findall(left)) >= 9:
-            regions.append((max(0, m.start() - context), min(len(text), m.end() + context)))
+            start = _before(text, m.start() - (text[max(0, m.start() - 1) : m.start() + 1] == " @"))
+            end = _DOMAIN_REST.match(text, m.end()).end()
+            regions.append((max(0, start - context), min(len(text), end + context)))
     return regions
 
 

@@ -91,3 +91,9 @@ ONE, OTHER, PHONE = "7536784127813050", "4845168114407329", "+1 (826) 555-4081"
 )
 def test_numbers_next_to_others_are_found(text, found, want):
     assert _marked(text, *found) == want
+
+
+def test_addresses_with_spaces_are_found_whole():
+    address = "firstname.middlename.lastname @ companyname-group.department.example.com"
+    for found in (address, "lastname @ companyname", "name @ company"):
+        assert _marked(f"write to {address}, please", ("email", found)) == [("email", address)]
