@@ -15,9 +15,13 @@ from panelforge.llm import decontamination, mixing, near_duplicates, quality_mod
 from panelforge.llm.text import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't in ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``_row``, a key of each row: the id where all are distinct, else a stored number."""
+    key = F.col("doc_id").cast("long")
+    rows, ids = docs.agg(F.count("*"), F.countDistinct(key)).first()
+    if rows == ids:
+        return docs.withColumn("_row", key)
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,27 +34,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Of rows that repeat both an id and its text, one stays.
+    Every row is a document of its own, also if it has no id or repeats one.
     """
-    groups = stored(near_duplicates.near_duplicates(docs), "groups")
-    left = _without(docs, groups.where("NOT kept"))
-    repeated = groups.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    repeated = stored(repeated, "repeated-ids")
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return _without(left, repeated).unionByName(once)
+    rows = _with_row_key(docs)
+    groups = near_duplicates.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return _without(docs, decontamination.find_leaks(docs, reports.table(spark, data_dir, "benchmark")))
+    rows = _with_row_key(docs)
+    leaks = decontamination.find_leaks(rows, reports.table(spark, data_dir, "benchmark"), id_col="_row")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks for."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])).where("_copies > 0")
+    rows = _with_row_key(docs)
+    copies = mixing.mix_sources(rows, id_col="_row").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
+    taken = rows.join(copies, "_row").where("_copies > 0")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 

@@ -1,6 +1,7 @@
 """The corpus pipeline on small tables that the test makes up, odd rows included."""
 
 import corpus_pipeline
+from panelforge.llm.mixing import mix_sources
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
 
@@ -53,3 +54,22 @@ def test_all_stages_run_with_and_without_rows(spark, tmp_path, prose):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, str(tmp_path)).select(docs.columns)
         assert empty.count() == 0
+
+
+def test_rows_without_id_are_filtered_and_mixed_like_others(spark, tmp_path, prose):
+    item = prose(999, 50)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    copied, leak = prose(1, 120), f"{prose(2, 40)} {item} {prose(3, 40)}"
+    rows = [(None, copied, "a"), (None, copied + " end", "a"), (None, leak, "a"), (7, prose(4, 120), "a"), (7, prose(5, 120), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    unique = [r.text for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()]
+    assert len(unique) == 4 and len({copied, copied + " end"} & set(unique)) == 1
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted(t for _, t, _ in rows if t != leak)
+
+    # By weight, source a is taken up to three times and source c less than once.
+    sizes = {"a": 10, "b": 40, "c": 40}
+    docs = spark.createDataFrame([(None, prose(i, 20), s) for s, n in sizes.items() for i in range(n)], docs.schema)
+    taken = {r.source: r["count"] for r in corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).groupBy("source").count().collect()}
+    want = {r.source: r.n for r in mix_sources(docs).groupBy("source").agg({"copies": "sum"}).toDF("source", "n").collect()}
+    assert taken == want and taken["a"] == 30 and taken["c"] < 40
