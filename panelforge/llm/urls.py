@@ -23,13 +23,16 @@ class AddressRule:
 
 @dataclass(frozen=True)
 class TrustSettings:
-    """``damping`` is the share of trust passed on over links in each of ``rounds``.
+    """``damping`` is the share of trust passed on over links in each round.
 
+    Rounds end once all ranks together change by less than ``tolerance`` and no
+    further host is reached; more than ``most_rounds`` are an error.
     A host is blocked when its distrust exceeds ``threshold`` times its trust.
     """
 
     damping: float = 0.85
-    rounds: int = 8
+    tolerance: float = 1e-8
+    most_rounds: int = 1000
     threshold: float = 1.0
 
 
@@ -80,12 +83,18 @@ def spread(links: DataFrame, seeds: DataFrame, settings: TrustSettings = TrustSe
     if total == 0 or shares.isEmpty():
         return start
     restart = start.select("host", ((1 - settings.damping) * F.col("rank")).alias("rank"))
-    for _ in range(settings.rounds):
+    for _ in range(settings.most_rounds):
         passed = shares.join(rank.withColumnRenamed("host", "source"), "source").select(
             F.col("target").alias("host"), (settings.damping * F.col("share") * F.col("rank")).alias("rank")
         )
-        rank = stored(passed.unionByName(restart).groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
-    return rank
+        before = rank.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
+        both = passed.unionByName(restart).withColumn("before", F.lit(0.0)).unionByName(before)
+        both = stored(both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "ranks")
+        change, reached = both.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.count_if(F.col("before") == 0)).first()
+        rank = both.select("host", "rank")
+        if change < settings.tolerance and not reached:
+            return rank
+    raise RuntimeError(f"ranks did not settle in {settings.most_rounds} rounds")
 
 
 def judge_urls(

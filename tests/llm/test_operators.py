@@ -195,16 +195,23 @@ def test_verdicts_follow_rules_first_and_links_then(spark):
     assert urls.judge_urls(pages.limit(0), RULES).count() == 0
 
 
-def test_ranks_equal_repeated_matrix_products(spark):
+def test_ranks_equal_the_settled_ones(spark):
     links = [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "a", 2)]
     got = urls.spread(spark.createDataFrame(links, "source string, target string, links long"), spark.createDataFrame([("a", 2)], "host string, weight long"))
     move = np.array([[0, 0.25, 0.75], [0, 0, 1], [1, 0, 0]])
-    start = rank = np.array([1.0, 0, 0])
-    for _ in range(8):
-        rank = 0.85 * rank @ move + 0.15 * start
+    rank = np.linalg.solve(np.eye(3) - 0.85 * move.T, 0.15 * np.array([1.0, 0, 0]))
     assert {r.host: r["rank"] for r in got.collect()} == pytest.approx(dict(zip("abc", rank)))
 
 
+def test_ranks_reach_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(12)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h0", 1)], "host string, weight long")
+    got = {r.host: r["rank"] for r in urls.spread(links, seeds).collect()}
+    assert got == pytest.approx({f"h{i}": 0.15 * 0.85**i for i in range(13)})
+    with pytest.raises(RuntimeError, match="did not settle"):
+        urls.spread(links, seeds, urls.TrustSettings(most_rounds=3))
+
+
 def test_classifier_learns_from_labels_it_then_predicts(spark, prose):
     texts = [prose(i, 60) if i % 3 else prose(i, 60).replace(" ", "### ") for i in range(600)]
     docs = spark.createDataFrame([*enumerate(texts), (700, None), (701, "")], "doc_id long, text string")
