@@ -20,12 +20,15 @@ _ATTRS = re.compile(r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>")
 _ATTR = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-_HIDDEN = {"script", "style", "head", "title", "template", "noscript", "iframe", "object", "svg", "audio", "video", "canvas", "datalist", "noembed", "noframes", "dialog"}
+_HIDDEN = {"script", "style", "head", "title", "template", "noscript", "iframe", "object", "audio", "video", "canvas", "datalist", "noembed", "noframes", "dialog"}
+#: Parts of a drawing that describe or define it and don't show.
+_HIDDEN_IN_SVG = {"desc", "defs", "metadata"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}
 _BLOCK = _SPACED | {
-    "address", "article", "aside", "body", "center", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer",
+    "address", "article", "aside", "body", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption", "footer",
     "form", "header", "hr", "html", "legend", "li", "main", "menu", "nav", "option", "section", "summary", "tr", "caption",
+    "text",  # a label of a drawing
 }
 #: A start tag closes these open elements, unless an element of the second set lies between.
 _IMPLIED = {
@@ -40,7 +43,7 @@ _IMPLIED = {
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
-_CLOSES_P = _BLOCK - {"body", "html", "li", "dt", "dd", "tr", "option", "caption", "legend", "summary"}
+_CLOSES_P = _BLOCK - {"body", "html", "li", "dt", "dd", "tr", "option", "caption", "legend", "summary", "text"}
 #: Elements nested deeper than this become siblings, as browsers do at a depth of their own.
 _DEEPEST = 256
 #: Columns are aligned by their cells of up to so many characters; longer ones run over.
@@ -97,10 +100,12 @@ def build_tree(source: str) -> Node:
             continue
         _close_implied(stack, tag)
         node = _element(tag, attrs)
+        if tag in _HIDDEN_IN_SVG and _in_svg(stack):
+            node.visible = False
         if len(stack) > _DEEPEST:
             node.visible = stack.pop().visible and node.visible
         stack[-1].children.append(node)
-        if tag in _RAW:
+        if tag in _RAW and not (attrs.endswith("/") and _in_svg(stack)):
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             if node.visible and tag not in _HIDDEN:
                 node.children.append(html.unescape(source[at : end.start() if end else len(source)]))
@@ -111,10 +116,14 @@ def build_tree(source: str) -> Node:
     return root
 
 
+def _in_svg(stack: list[Node]) -> bool:
+    return any(node.tag == "svg" for node in stack)
+
+
 def _close_implied(stack: list[Node], tag: str) -> None:
     ends, until = _IMPLIED.get(tag, (set(), set()))
     if tag in _CLOSES_P:
-        ends, until = ends | {"p"}, until | {"table", "td", "th", "li", "div"}
+        ends, until = ends | {"p"}, until | {"table", "td", "th", "li", "div", "svg"}
     for i in range(len(stack) - 1, 0, -1):
         if stack[i].tag in ends:
             del stack[i:]
@@ -128,7 +137,7 @@ def _element(tag: str, attrs: str) -> Node:
     if not attrs:
         return Node(tag, tag not in _HIDDEN)
     found = {k.lower(): a or b or c for k, a, b, c in _ATTR.findall(attrs)}
-    hidden = tag in _HIDDEN or "hidden" in found or _INVISIBLE_STYLE.search(found.get("style", ""))
+    hidden = (tag in _HIDDEN and not (tag == "dialog" and "open" in found)) or "hidden" in found or _INVISIBLE_STYLE.search(found.get("style", ""))
     hidden = hidden or (tag == "input" and found.get("type", "").lower() == "hidden")
     start = found.get("start", "1")
     node = Node(tag, not hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)

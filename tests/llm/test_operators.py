@@ -195,6 +195,15 @@ def test_verdicts_follow_rules_first_and_links_then(spark):
     assert urls.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_drawings_and_open_dialogs_show_their_text():
+    drawing = (
+        "<p>Sales<svg><title>no</title><style/><desc>no</desc><defs><text>no</text></defs><metadata>no</metadata>"
+        "<g><text x='1'>North <tspan>12</tspan></text><text>South</text></g></svg></p><p>end</p>"
+    )
+    assert html_text.render(drawing).split() == ["Sales", "North", "12", "South", "end"]
+    assert html_text.render("a<dialog open>b</dialog><dialog>no</dialog><dialog class='x'>no</dialog>c").split() == ["a", "b", "c"]
+
+
 def test_ranks_equal_the_settled_ones(spark):
     links = [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "a", 2)]
     got = urls.spread(spark.createDataFrame(links, "source string, target string, links long"), spark.createDataFrame([("a", 2)], "host string, weight long"))
