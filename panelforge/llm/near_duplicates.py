@@ -143,19 +143,19 @@ def _sketched(docs: DataFrame, id_col: str, text_col: str, settings: SketchSetti
                 n.append(len(hashes))
                 if len(hashes):
                     registers = sketch(hashes, settings)
-                    keys.append(xxhash.xxh3_128_digest(hashes.tobytes()))
+                    keys.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63)
                     regs.append(registers.tobytes())
                     bands.append(band_keys(registers, settings))
                 else:
                     keys.append(None), regs.append(None), bands.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(keys, pa.int64()),
                  pa.array(regs, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc", "digest", "n", "set_key", "registers", "bands"],
+                ["doc", "digest", "n", "node", "registers", "bands"],
             )
 
     return _identified(docs, id_col, text_col).mapInArrow(
-        run, "doc long, digest long, n long, set_key binary, registers binary, bands array<long>"
+        run, "doc long, digest long, n long, node long, registers binary, bands array<long>"
     )
 
 
@@ -165,14 +165,14 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, settings: SketchSettings) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough, with a document of each (``rep_a``, ``rep_b``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         last, last_set = None, None
         for batch in column_values(batches):
             keep = []
-            a, b, na, nb = (batch.column(i).to_pylist() for i in (0, 1, 2, 3))
+            b, na, nb = (batch.column(i).to_pylist() for i in (1, 2, 3))
             for i in range(batch.num_rows):
                 one, other = (np.frombuffer(batch.column(c)[i].as_py(), np.uint16) for c in (4, 5))
                 if may_reach(one, other, na[i], nb[i], settings):
@@ -183,14 +183,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: SketchSettings) ->
                     if 100 * both >= settings.percent * (len(mine) + len(last_set) - both):
                         keep.append(i)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([a[i] for i in keep], pa.int64()), pa.array([b[i] for i in keep], pa.int64())], ["a", "b"]
+                [batch.column(c).take(pa.array(keep, pa.int64())) for c in (0, 1, 8, 9)], ["a", "b", "rep_a", "rep_b"]
             )
 
-    side = lambda x: texts.select(F.col("rep").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "registers", "text")))
+    side = lambda x: texts.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "registers", "text", "rep")))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b")
-        .select("a", "b", "n_a", "n_b", "registers_a", "registers_b", "text_a", "text_b")
-        .mapInArrow(run, "a long, b long")
+        .select("a", "b", "n_a", "n_b", "registers_a", "registers_b", "text_a", "text_b", "rep_a", "rep_b")
+        .mapInArrow(run, "a long, b long, rep_a long, rep_b long")
     )
 
 
@@ -203,10 +203,12 @@ def near_duplicates(
     ``component_id`` (the smallest id reachable over links) and ``kept`` (true
     for that smallest one).  Texts that are NULL, empty or blank have no
     shingles and no links.  Rows that repeat an id count as one document: they
-    share a component, and near copies are sought for one of their texts.  A row without an id is linked to nothing, has no
-    ``component_id`` and is kept.  Other columns of ``docs`` are ignored.
+    share a component with the near copies of all their texts.  A row without
+    an id is linked to nothing, has no ``component_id`` and is kept.  Other
+    columns of ``docs`` are ignored.
 
-    Equal shingle sets are one node.  In each shared band, every set is first
+    Equal shingle sets are one node, named by a hash; links between sets become
+    links between documents at the end.  In each shared band, every set is first
     compared with the band's most central one, which joins a group of n copies
     with n comparisons; sets that this leaves in different components of one
     band are then compared with each other wherever a link is possible, so none
@@ -214,37 +216,36 @@ def near_duplicates(
     """
     rows = stored(_sketched(docs, id_col, text_col, settings), "sketches")
     named = rows.where("doc IS NOT NULL AND n > 0")
-    sets = named.groupBy("set_key").agg(F.min("doc").alias("rep"))
-    member = stored(named.select("doc", "set_key").join(sets, "set_key").select("doc", "set_key", "rep"), "members")
-    chosen = member.where("doc = rep").groupBy("doc").agg(F.min("set_key").alias("set_key"))
-    nodes = named.join(chosen, ["doc", "set_key"], "left_semi").dropDuplicates(["doc"]).withColumnRenamed("doc", "rep")
+    sets = named.groupBy("node").agg(F.min("doc").alias("rep"))
+    member = stored(named.select("doc", "node").join(sets, "node").select("doc", "node", "rep"), "members")
+    chosen = member.where("doc = rep").select("doc", "node").distinct()
+    nodes = named.join(chosen, ["doc", "node"], "left_semi").dropDuplicates(["doc", "node"]).withColumnRenamed("doc", "rep")
 
-    held = nodes.select("rep", F.explode("bands").alias("key"))
+    held = nodes.select("node", F.explode("bands").alias("key"))
     several = held.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(held.join(several, "key"), "bands")
-    central = shared.groupBy("rep").agg(F.sum("size").alias("weight"))
+    central = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = stored(
-        shared.join(central, "rep").groupBy("key").agg(F.max_by("rep", F.struct("weight", -F.col("rep"))).alias("hub")), "hubs"
+        shared.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("hub")), "hubs"
     )
-    stars = shared.join(hubs, "key").where("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")).distinct()
+    stars = shared.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
-    candidates = shared.select("rep").distinct()
-    wanted = nodes.join(candidates, "rep", "left_semi").select("rep", "digest", "n", "registers", "bands")
+    candidates = shared.select("node").distinct()
+    wanted = nodes.join(candidates, "node", "left_semi").select("node", "rep", "digest", "n", "registers", "bands")
     source = _identified(docs, id_col, text_col).withColumnRenamed("doc", "rep")
-    texts = stored(source.join(wanted, ["rep", "digest"]).dropDuplicates(["rep"]), "candidates")
+    texts = stored(source.join(wanted, ["rep", "digest"]).dropDuplicates(["node"]), "candidates")
 
     found = stored(_confirmed(stars, texts, settings), "links")
     first = connected_components(found)
-    placed = shared.join(first.withColumnRenamed("node", "rep"), "rep", "left").join(hubs, "key").select(
-        "key", "rep", "hub", F.coalesce("component", "rep").alias("component")
+    placed = shared.join(first, "node", "left").join(hubs, "key").select(
+        "key", "node", "hub", F.coalesce("component", "node").alias("component")
     )
     rest = stored(_between_components(stored(placed, "placed"), texts, settings), "rest")
-    found = found.unionByName(_confirmed(rest, texts, settings))
+    found = found.unionByName(_confirmed(rest, texts, settings)).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
 
     repeated = member.groupBy("doc").agg(F.min("rep").alias("lo"), F.max("rep").alias("hi")).where("lo <> hi").select("doc")
     same_id = member.join(repeated, "doc").select(F.col("doc").alias("a"), F.col("rep").alias("b"))
-    joined = first.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    component = connected_components(joined.unionByName(found).unionByName(same_id))
+    component = connected_components(found.unionByName(same_id))
 
     placed = member.join(component.withColumnRenamed("node", "rep"), "rep", "left").groupBy("doc").agg(
         F.min(F.coalesce("component", "rep")).alias("component")
@@ -268,14 +269,14 @@ def _between_components(placed: DataFrame, texts: DataFrame, settings: SketchSet
     mixed = sizes.groupBy("key").agg(
         F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("most")
     ).where("all > most").select("key", "main", ((F.col("all") - F.col("most")) * F.col("all") <= _FEW_PAIRS).alias("few"))
-    left = placed.where("rep <> hub").join(mixed, "key")
-    crowds = left.where("NOT few").select(F.col("main").alias("crowd"), "rep", "component").distinct()
+    left = placed.where("node <> hub").join(mixed, "key")
+    crowds = left.where("NOT few").select(F.col("main").alias("crowd"), "node", "component").distinct()
 
-    left = left.where("few").join(texts.select("rep", "bands"), "rep")
+    left = left.where("few").join(texts.select("node", "bands"), "node")
     outside = left.where("component <> main").select(
-        "key", F.col("rep").alias("a"), F.col("component").alias("ca"), F.col("bands").alias("bands_a")
+        "key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("bands").alias("bands_a")
     )
-    others = left.select("key", "main", F.col("rep").alias("b"), F.col("component").alias("cb"), F.col("bands").alias("bands_b"))
+    others = left.select("key", "main", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("bands").alias("bands_b"))
     # A pair that shares several bands is taken in the first of them; two outside sets are taken once.
     same = F.filter(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
     pairs = outside.join(
@@ -301,25 +302,25 @@ def _within_crowds(crowds: DataFrame, texts: DataFrame, settings: SketchSettings
             hashes = [shingle_hashes(t.as_py(), settings.width, known).view(np.int64) for t in batch.column(3)]
             at = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
             kept = [batch.column(i).take(pa.array(at)) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(np.concatenate(hashes))], ["crowd", "rep", "component", "shingle"])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(np.concatenate(hashes))], ["crowd", "node", "component", "shingle"])
 
-    shingles = crowds.join(texts.select("rep", "text"), "rep").select("crowd", "rep", "component", "text").mapInArrow(
-        run, "crowd long, rep long, component long, shingle long"
+    shingles = crowds.join(texts.select("node", "text"), "node").select("crowd", "node", "component", "text").mapInArrow(
+        run, "crowd long, node long, component long, shingle long"
     )
     shingles = stored(shingles, "crowd-shingles")
     held = shingles.groupBy("crowd", "shingle").agg(F.count("*").alias("sets"))
     rare = shingles.join(held.where(F.col("sets").between(2, _RARE)), ["crowd", "shingle"])
     side = lambda of, x: of.select("crowd", *(F.col(c).alias(f"{c}_{x}") for c in of.columns if c != "crowd"))
-    rare = rare.select("crowd", "shingle", "rep", "component")
+    rare = rare.select("crowd", "shingle", "node", "component")
     one, other = side(rare, "a"), side(rare, "b")
     sharing = one.join(
         other,
         (one["crowd"] == other["crowd"]) & (F.col("shingle_a") == F.col("shingle_b"))
-        & (F.col("component_a") != F.col("component_b")) & (F.col("rep_a") < F.col("rep_b")),
-    ).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+        & (F.col("component_a") != F.col("component_b")) & (F.col("node_a") < F.col("node_b")),
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
-    common = shingles.join(held.where(F.col("sets") > _RARE), ["crowd", "shingle"]).groupBy("crowd", "rep", "component").agg(F.count("*").alias("common"))
-    common = stored(common.join(texts.select("rep", "n"), "rep").select("crowd", "rep", "component", "common", "n"), "crowd-sets")
+    common = shingles.join(held.where(F.col("sets") > _RARE), ["crowd", "shingle"]).groupBy("crowd", "node", "component").agg(F.count("*").alias("common"))
+    common = stored(common.join(texts.select("node", "n"), "node").select("crowd", "node", "component", "common", "n"), "crowd-sets")
     enough = lambda shared, n, m: shared * (100 + settings.percent) >= settings.percent * (n + m)
     least = common.groupBy("crowd").agg(F.min("n").alias("least"))
     able = common.where("component <> crowd").join(least, "crowd").where(
@@ -329,7 +330,7 @@ def _within_crowds(crowds: DataFrame, texts: DataFrame, settings: SketchSettings
     alike = one.join(
         other,
         (one["crowd"] == other["crowd"]) & (F.col("component_a") != F.col("component_b"))
-        & ((F.col("component_b") == one["crowd"]) | (F.col("rep_a") < F.col("rep_b")))
+        & ((F.col("component_b") == one["crowd"]) | (F.col("node_a") < F.col("node_b")))
         & enough(F.least("common_a", "common_b"), F.col("n_a"), F.col("n_b")),
-    ).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b"))
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     return sharing.unionByName(alike)

@@ -63,6 +63,14 @@ def test_repeated_rows_rows_without_id_and_empty_tables(spark, prose):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_of_every_text_of_an_id_are_found(spark, prose):
+    one, other = prose(1, 60), prose(2, 60)
+    for first, second in ((one, other), (other, one)):
+        rows = [(5, first), (5, second), (9, second), (12, second + " end"), (14, first + " end"), (20, prose(3, 60))]
+        got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.component_id for r in got} == {5: 5, 9: 5, 12: 5, 14: 5, 20: 20}
+
+
 def test_sketches_merge_to_the_sketch_of_the_union(prose):
     known, settings = _WordHashes(), SketchSettings()
     a, b = (shingle_hashes(prose(i, 200).encode(), 5, known) for i in (1, 2))
