@@ -1,7 +1,7 @@
 """Each operator applied to a folder of corpus tables, with production settings.
 
 Functions take ``(spark, data_dir)``; the folder holds ``documents``,
-``pages``, ``benchmark`` and ``labels`` as Parquet tables.
+``pages``, ``benchmark``, ``labels`` and ``embeddings`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelforge.llm import (
     decontamination,
     html_text,
+    lexical_search,
     mixing,
     near_duplicates,
     personal_data,
@@ -19,6 +20,7 @@ from panelforge.llm import (
     quality_rules,
     sharding,
     urls,
+    vector_search,
     warc,
 )
 from panelforge.session import fresh_folder
@@ -104,3 +106,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of every document so that sources meet their target weights."""
     mixed = mixing.mix_sources(table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that share the most telling terms with each benchmark item."""
+    ranked = lexical_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return ranked.withColumnRenamed("query_id", "item_id")
