@@ -9,7 +9,7 @@ column expressions over such a frame.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +19,27 @@ from panelforge.functions.columns import ColumnLike, as_column, below_with_toler
 DATE = "trade_date"
 
 
-def _mean_name(x: str) -> str:
-    return f"_{x}_date_mean"
+def _mean_name(x: str, within: Sequence[str] = ()) -> str:
+    return "_".join(["", x, *within, "date_mean"])
 
 
-def with_date_means(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+def with_date_means(frame: DataFrame, columns: Iterable[str], within: Sequence[str] = ()) -> DataFrame:
     """``frame`` with the date means of ``columns``, for :func:`date_mean` to read.
 
-    Means nothing reads are pruned away.  The frame is read twice, so a costly
-    one is best written out first.  A row without a date has no mean.
+    With ``within``, a date's rows are first split by these columns, such as an
+    industry.  Means nothing reads are pruned away.  The frame is read twice, so a
+    costly one is best written out first.  A row without a date or group has no mean.
     """
-    means = frame.groupBy(F.col(DATE).alias("_mean_date")).agg(*(F.avg(c).alias(_mean_name(c)) for c in columns))
-    return frame.join(F.broadcast(means), F.col(DATE) == F.col("_mean_date"), "left").drop("_mean_date")
+    keys = {DATE: "_mean_date", **{c: f"_mean_{c}" for c in within}}
+    means = frame.groupBy(*(F.col(c).alias(k) for c, k in keys.items())).agg(*(F.avg(c).alias(_mean_name(c, within)) for c in columns))
+    # One row per day is bounded by the calendar; groups of a day aren't, so there Spark decides.
+    right = means if within else F.broadcast(means)
+    return frame.join(right, [F.col(c) == F.col(k) for c, k in keys.items()], "left").drop(*keys.values())
 
 
-def date_mean(x: str) -> Column:
-    """Mean of the non-NULL values of column ``x`` on the row's date; NULL when there are none."""
-    return F.col(_mean_name(x))
+def date_mean(x: str, within: Sequence[str] = ()) -> Column:
+    """Mean of the non-NULL values of column ``x`` on the row's date (and group); NULL when there are none."""
+    return F.col(_mean_name(x, within))
 
 
 def cross_section_fill(x: str) -> Column:

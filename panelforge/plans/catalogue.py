@@ -9,13 +9,17 @@ A factor is computed on a *spine*, the table that fixes its rows:
 * any name given to :meth:`Catalogue.register_sessions`: one row per session
   with the columns of a user's own aggregate of its minute bars.
 
+A factor may depend on factors of other tables.  Those are computed on their
+own rows first and joined on symbol and date (``plans.compute``).
+
 Each factor is a list of :class:`Step` objects.  A step adds one column and
 is either a per-symbol window step (``kind="symbol"``), a per-date step
 (``kind="date"``, which may read the date means of its inputs), a plain row
 expression, or a whole-table step
 (``kind="table"``) whose ``build`` receives the frame so far and may compare
 rows with a statistic of the whole frame (a scalar subquery: one partial
-aggregate per task, no window over one partition).  Steps read the spine's
+aggregate per task, no window over one partition).  On minute bars, steps over
+one session (``kind="session"``) come before steps across sessions.  Steps read the spine's
 columns and the columns of earlier steps by name.  :func:`add_factors`
 schedules all requested steps together, so that sibling factors share one
 shuffle per run of symbol windows and one aggregate per run of date means.
@@ -36,13 +40,17 @@ from panelforge.operators.cross_section import (
     global_reversal,
     with_date_means,
 )
+from panelforge.operators.joins import STANDARD_KEYS
+from panelforge.operators.risk import clip_return, cvar_from, framed_moments, moments_mean_and_deviation, var_from
 from panelforge.operators.timeseries import previous_value, rolling_mean, rolling_std, rolling_sum
 from panelforge.session import staged
+from panelforge.sources.catalog import SOURCES, Source
 
 SYMBOL_STEP = "symbol"
 DATE_STEP = "date"
 ROW_STEP = "row"
 TABLE_STEP = "table"
+SESSION_STEP = "session"
 
 BUILT_IN_SPINES = ("day", "basic", "session", "minute")
 FrameFunction = Callable[[DataFrame], DataFrame]
@@ -52,7 +60,10 @@ FrameFunction = Callable[[DataFrame], DataFrame]
 class Step:
     """One column of a factor: ``name = build()``, reading ``inputs``.
 
-    A ``TABLE_STEP``'s ``build`` takes the frame it is added to.
+    A ``TABLE_STEP``'s ``build`` takes the frame it is added to.  On minute bars, a
+    ``SYMBOL_STEP``'s takes the window along the symbol's bars, and ``inputs`` name the
+    bar columns too.  ``within`` splits the dates of a ``DATE_STEP`` into groups
+    by further columns.
     """
 
     name: str
@@ -60,6 +71,11 @@ class Step:
     inputs: tuple[str, ...]
     build: Callable[[], Column]
     lookback: int = 0  # earlier spine rows of the same symbol this step reads
+    within: tuple[str, ...] = ()
+
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (*self.inputs, *self.within)
 
 
 @dataclass(frozen=True)
@@ -86,8 +102,9 @@ class Catalogue:
     """Registry of factors by name; user factors are registered the same way."""
 
     factors: dict[str, Factor] = field(default_factory=dict)
-    preparations: dict[str, FrameFunction] = field(default_factory=dict)  # by family
+    preparations: dict[str, tuple[FrameFunction, tuple[str, ...]]] = field(default_factory=dict)  # by family, with measures
     session_aggregates: dict[str, FrameFunction] = field(default_factory=dict)  # by spine
+    sources: dict[str, Source] = field(default_factory=lambda: dict(SOURCES))
 
     def register(self, factor: Factor) -> Factor:
         if factor.name in self.factors:
@@ -95,9 +112,20 @@ class Catalogue:
         self.factors[factor.name] = factor
         return factor
 
-    def register_preparation(self, family: str, prepare: FrameFunction) -> None:
+    def register_source(self, source: Source) -> None:
+        """Let factors read the measures of a table that joins on the keys it declares."""
+        taken = {m for s in self.sources.values() for m in s.indicators} & source.indicators.keys()
+        if source.name in self.sources or taken:
+            raise ValueError(f"source {source.name!r} is already registered")
+        if source.read is None or not source.keys or not set(source.keys) <= set(STANDARD_KEYS):
+            raise ValueError(f"source {source.name!r} must have a table and keys out of {STANDARD_KEYS}")
+        self.sources[source.name] = source
+
+    def register_preparation(self, family: str, prepare: FrameFunction, needs: Iterable[str] = ()) -> None:
         """Run ``prepare`` once on the working table for all factors of ``family``.
 
+        ``needs`` names the measures it reads, whichever of the factors are requested.
+
         It adds columns to the spine's rows, or to the minute bars ahead of a
         user's session aggregate.  It may look at other bars of a session;
         what reads earlier days belongs in a step, where a refresh finds its
@@ -105,7 +133,7 @@ class Catalogue:
         """
         if family in self.preparations:
             raise ValueError(f"family {family!r} already has a preparation")
-        self.preparations[family] = prepare
+        self.preparations[family] = (prepare, tuple(needs))
 
     def register_sessions(self, spine: str, aggregate: FrameFunction) -> None:
         """Name a spine made by ``aggregate``: minute bars in, one row per ``(symbol, trade_date)`` out."""
@@ -129,8 +157,11 @@ class Catalogue:
             if (spine is None or f.spine == spine) and (f.enabled or not enabled_only)
         ]
 
-    def closure(self, names: Iterable[str]) -> list[str]:
-        """Requested factors and all their prerequisites, prerequisites first."""
+    def closure(self, names: Iterable[str], one_table: bool = False) -> list[str]:
+        """Requested factors and all their prerequisites, prerequisites first.
+
+        With ``one_table``, prerequisites on other spines, and what those need, are left out.
+        """
         order: list[str] = []
         state: dict[str, int] = {}
 
@@ -142,7 +173,8 @@ class Catalogue:
             factor = self[n]
             state[n] = 1
             for d in factor.depends:
-                visit(d, (*trail, n))
+                if not one_table or self[d].spine == factor.spine:
+                    visit(d, (*trail, n))
             state[n] = 2
             order.append(n)
 
@@ -150,8 +182,13 @@ class Catalogue:
             visit(n, ())
         return order
 
+    def from_other_tables(self, names: Iterable[str]) -> list[str]:
+        """Factors on other spines that the requested ones, all of one spine, read."""
+        local = [self[n] for n in self.closure(names, one_table=True)]
+        return list(dict.fromkeys(d for f in local for d in f.depends if self[d].spine != f.spine))
+
     def copy(self) -> Catalogue:
-        return Catalogue(dict(self.factors), dict(self.preparations), dict(self.session_aggregates))
+        return Catalogue(dict(self.factors), dict(self.preparations), dict(self.session_aggregates), dict(self.sources))
 
 
 def _raw(name: str) -> str:
@@ -234,11 +271,21 @@ def build_catalogue(reversal_scope: str = "date") -> Catalogue:
         cat.register(rolled_factor(f"{name}_avg20", name, 20, "mean", "shio", "session", f"20-row mean of {name}."))
         cat.register(rolled_factor(f"{name}_std20", name, 20, "std", "shio", "session", f"20-row deviation of {name}."))
 
-    # Tail risk, one value per minute bar (computed by plans.minute).
-    for name in ("vaR240_m120", "cvaR240_m120"):
+    # Tail risk, one value per minute bar: the moments of 120 clipped 240-bar returns.
+    moments = ("_n", "_s1", "_s2")
+    tail_steps = (
+        Step("_earlier", SYMBOL_STEP, ("close",), lambda w: F.lag("close", 240).over(w), lookback=240),
+        Step("ret240", ROW_STEP, ("close", "_earlier"), lambda: clip_return("close", "_earlier")),
+        *(
+            Step(m, SYMBOL_STEP, ("ret240",), lambda w, m=m: framed_moments("ret240", w.rowsBetween(-119, 0))[m], lookback=119)
+            for m in moments
+        ),
+    )
+    for name, risk in (("vaR240_m120", var_from), ("cvaR240_m120", cvar_from)):
+        value = Step(name, ROW_STEP, moments, lambda risk=risk: risk(*moments_mean_and_deviation()))
         cat.register(
             Factor(
-                name, "vaR", "minute", (), (), frequency="minute",
+                name, "vaR", "minute", (), (*tail_steps, value), frequency="minute",
                 description="Rolling normal 95% tail risk of the clipped 240-bar return over 120 bars.",
             )
         )
@@ -388,7 +435,7 @@ def schedule(steps: list[Step], spine_columns: set[str]) -> list[list[Step]]:
     by_name = {s.name: s for s in steps}
 
     def inputs_of(s: Step) -> list[str]:
-        return [i for i in s.inputs if i in by_name and i not in spine_columns]
+        return [i for i in s.reads if i in by_name and i not in spine_columns]
 
     phase: dict[str, int] = {}
     for s in steps:  # steps arrive in dependency order
@@ -415,10 +462,10 @@ def schedule(steps: list[Step], spine_columns: set[str]) -> list[list[Step]]:
 
 
 def factor_steps(catalogue: Catalogue, names: Iterable[str]) -> list[Step]:
-    """Steps of the requested factors and their prerequisites, inputs first."""
+    """Steps of the requested factors and their prerequisites on the same spine, inputs first."""
     seen: set[str] = set()
     out: list[Step] = []
-    for n in catalogue.closure(names):
+    for n in catalogue.closure(names, one_table=True):
         for s in catalogue[n].steps:
             if s.name not in seen:
                 seen.add(s.name)
@@ -440,12 +487,12 @@ def add_factors(frame: DataFrame, names: Iterable[str], catalogue: Catalogue = C
     points = _mean_points(groups)
     for p, group in enumerate(groups):
         if p in points and len(points) > 1:
-            needed = spine | set(names) | {i for g in groups[p:] for s in g for i in s.inputs}
+            needed = spine | set(names) | {i for g in groups[p:] for s in g for i in s.reads}
             frame = staged(frame.select([c for c in frame.columns if c in needed]), "factors")
         columns = frame.columns
-        averaged = sorted({i for s in group if s.kind == DATE_STEP for i in s.inputs})
-        if averaged:
-            frame = with_date_means(frame, averaged)
+        for within in sorted({s.within for s in group if s.kind == DATE_STEP}):
+            averaged = sorted({i for s in group if s.kind == DATE_STEP and s.within == within for i in s.inputs})
+            frame = with_date_means(frame, averaged, within)
         built = [(s.build(frame) if s.kind == TABLE_STEP else s.build()).alias(s.name) for s in group]
         frame = frame.select(*columns, *built)
     return frame

@@ -9,13 +9,14 @@ date column, so Parquet row groups outside the range are skipped.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.operators.intraday import session_smoothed_volume, session_tide
-from panelforge.sources.catalog import DAY_BASIC, DAY_INDEX
+from panelforge.operators.joins import JoinStep, first_match, join_chain, nulls_last
+from panelforge.sources.catalog import DAY_BARS, DAY_BASIC, SOURCES, Source
 from panelforge.sources.market import MarketTables
 
 DateLike = dt.date | str | None
@@ -52,52 +53,83 @@ def filter_date_range(df: DataFrame, start: DateLike = None, end: DateLike = Non
     return df.where(date_range_predicate(column, start, end))
 
 
-# Names a factor may ask for -> column of the clean table.
-BENCHMARK_MEASURES = {"pct_chg": "pct_chg", **DAY_INDEX.indicators}
-BASIC_MEASURES = {"turnover": "turnover_rate", **DAY_BASIC.indicators}
+# Short names a factor may ask for.
+SHORT_NAMES = {"pct_chg": "stockDayIndex_pct_chg", "turnover": "stockBasic_turnover_rate"}
 
 
-def _measures(needs: Iterable[str], known: dict[str, str]) -> list[Column]:
-    return [F.col(known[n]).alias(n) for n in needs if n in known]
-
-
-def _check_known(needs: Iterable[str], known: dict[str, str]) -> None:
-    unknown = sorted(set(needs) - known.keys())
+def measures_by_source(needs: Iterable[str], sources: Mapping[str, Source] = SOURCES) -> dict[str, list[Column]]:
+    """The columns to read of each source, under the names in ``needs``; unknown ones raise ``KeyError``."""
+    found: dict[str, list[Column]] = {}
+    unknown = []
+    for need in needs:
+        full = SHORT_NAMES.get(need, need)
+        source = next((s for s in sources.values() if full in s.indicators), None)
+        if source is None:
+            unknown.append(need)
+        else:
+            found.setdefault(source.name, []).append(F.col(source.indicators[full]).alias(need))
     if unknown:
-        raise KeyError(f"unknown measures {unknown}")
+        raise KeyError(f"unknown measures {sorted(unknown)}")
+    return found
 
 
-def day_frame(tables: MarketTables, start: DateLike = None, end: DateLike = None, needs: tuple[str, ...] = ()) -> DataFrame:
-    """Clean daily bars in range, with the measures of the benchmark and the fundamentals in ``needs``.
+def with_measures(
+    frame: DataFrame,
+    tables: MarketTables,
+    needs: Iterable[str],
+    start: DateLike = None,
+    end: DateLike = None,
+    sources: Mapping[str, Source] = SOURCES,
+    own: str | None = None,
+) -> DataFrame:
+    """``frame`` with the measures in ``needs``, each source joined on the keys it declares.
 
-    Measures go by their full names, such as ``stockBasic_pe`` or
-    ``stockDayIndex_close``; ``pct_chg`` and ``turnover`` are short for the
-    benchmark's change and the turnover rate.  Unknown names raise ``KeyError``.
+    Measures go by their full names, such as ``stockBasic_pe``; ``pct_chg`` and
+    ``turnover`` are short for the benchmark's change and the turnover rate.
+    ``own`` names the source whose rows ``frame`` holds.  Rows stay as they are: of rows that
+    repeat a key of a source, one is used, the first by its measures.
 
-    The benchmark holds one row per trading day, so its size is bounded by
-    the calendar, not by the number of symbols, and it is broadcast.  The
-    basics join is a shuffle join on ``(symbol, trade_date)``; both sides are
-    already hash-partitioned on that key by their deduplication.
+    A source with one row per day, such as the benchmark, is bounded by the
+    calendar and is broadcast.  For others Spark decides by their size; those
+    keyed like the frame find it partitioned by its own de-duplication.
     """
+    wanted = measures_by_source(needs, sources)
+    for name, source in sources.items():
+        if name not in wanted:
+            continue
+        if name == own:
+            frame = frame.select("*", *wanted[name])
+            continue
+        keys = list(source.keys)
+        missing = [k for k in keys if k not in frame.columns]
+        if missing:
+            raise ValueError(f"source {name!r} needs the keys {missing}, which the working table lacks")
+        right = filter_date_range(source.read(tables), start, end).select(*keys, *wanted[name])
+        if not source.unique:
+            right = first_match(right, keys, [o for c in right.columns if c not in keys for o in nulls_last(c)])
+        frame = join_chain(frame, [JoinStep(right, broadcast=keys == ["trade_date"])])
+    return frame
+
+
+def day_frame(
+    tables: MarketTables, start: DateLike = None, end: DateLike = None, needs: Iterable[str] = (), sources: Mapping[str, Source] = SOURCES
+) -> DataFrame:
+    """Clean daily bars in range, with the measures in ``needs``."""
     bars = filter_date_range(tables.day_bars, start, end).select(
         "symbol", "trade_date", "open", "high", "low", "close", "volume", "amount"
     )
-    of_bench, of_basics = _measures(needs, BENCHMARK_MEASURES), _measures(needs, BASIC_MEASURES)
-    _check_known(needs, BENCHMARK_MEASURES | BASIC_MEASURES)
-    if of_bench:
-        bench = filter_date_range(tables.benchmark_index, start, end).select("trade_date", *of_bench)
-        bars = bars.join(F.broadcast(bench), "trade_date", "left")
-    if of_basics:
-        basics = filter_date_range(tables.daily_basic, start, end).select("symbol", "trade_date", *of_basics)
-        bars = bars.join(basics, ["symbol", "trade_date"], "left")
-    return bars
-
-
-def basic_frame(tables: MarketTables, start: DateLike = None, end: DateLike = None, needs: tuple[str, ...] = ()) -> DataFrame:
+    return with_measures(bars, tables, needs, start, end, sources, own=DAY_BARS.name)
+
+
+def basic_frame(
+    tables: MarketTables, start: DateLike = None, end: DateLike = None, needs: Iterable[str] = (), sources: Mapping[str, Source] = SOURCES
+) -> DataFrame:
     """Clean fundamentals in range: the turnover rate and the measures in ``needs``."""
-    _check_known(needs, BASIC_MEASURES)
+    needs = list(needs)
     basics = filter_date_range(tables.daily_basic, start, end)
-    return basics.select("symbol", "trade_date", "turnover_rate", *_measures(needs, BASIC_MEASURES))
+    own = measures_by_source(needs, sources).get(DAY_BASIC.name, [])
+    frame = basics.select("symbol", "trade_date", "turnover_rate", *own)
+    return with_measures(frame, tables, [n for n in needs if n not in frame.columns], start, end, sources)
 
 
 def prepared_minute_bars(

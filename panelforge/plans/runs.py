@@ -12,11 +12,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from panelforge.plans.catalogue import CATALOGUE, ENABLED_DAILY, MINUTE_FACTORS, Catalogue
+from panelforge.plans.catalogue import CATALOGUE, ENABLED_DAILY, MINUTE_FACTORS, Catalogue, factor_steps
 from panelforge.plans.compute import compute_long, compute_minute
 from panelforge.plans.frames import DateLike, as_date, date_range_predicate, filter_date_range
-from panelforge.plans.minute import minute_history
-from panelforge.plans.refresh import earliest_late_date, minute_warm_sessions, refresh_long
+from panelforge.plans.minute import bars_before
+from panelforge.plans.refresh import earliest_late_date, minute_warm_sessions, refresh_long, warm_reach
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables
 
@@ -77,10 +77,11 @@ def run_minute(
     start: DateLike = None,
     end: DateLike = None,
     rebuild: bool = False,
+    catalogue: Catalogue = CATALOGUE,
 ) -> DataFrame:
     """Compute the minute factors over ``[start, end]`` into a minute store."""
-    names = check_names(MINUTE_FACTORS if names is None else names, frequency="minute")
-    rows = compute_minute(tables, names, start, end)
+    names = check_names(MINUTE_FACTORS if names is None else names, catalogue, "minute")
+    rows = compute_minute(tables, names, start, end, catalogue=catalogue)
     if rebuild:
         store.rebuild(rows)
     else:
@@ -113,23 +114,24 @@ def refresh_minute(
     names: Iterable[str] | None,
     start: DateLike,
     end: DateLike = None,
+    catalogue: Catalogue = CATALOGUE,
 ) -> DataFrame:
     """Recompute the minute factors on ``[start, end]`` with warm windows.
 
-    Every symbol reads the bars its 240-bar return and 120-bar frame reach
-    back to (359 bars before its first bar in range), so each value equals a
+    Every symbol reads the bars that the factors' steps reach back to (359 before
+    its first bar in range for the tail-risk factors), so each value equals a
     full-history run; a symbol that needs less history reads less, even when
     a sparse symbol makes the scan start earlier.  Stored minute rows of these factors inside the range
     are replaced; rows outside it are untouched.
     """
-    names = check_names(MINUTE_FACTORS if names is None else names, frequency="minute")
-    begin, sessions = minute_warm_sessions(tables, start, minute_history())
+    names = check_names(MINUTE_FACTORS if names is None else names, catalogue, "minute")
+    begin, sessions = minute_warm_sessions(tables, start, bars_before(factor_steps(catalogue, names)))
     bars = filter_date_range(tables.minute_bars, begin, end)
     if sessions is not None:
         before = date_range_predicate("trade_date", None, as_date(start) - dt.timedelta(days=1))
         history = bars.where(before).join(sessions, ["symbol", "trade_date"], "left_semi")
         bars = history.unionByName(bars.where(~before))
-    rows = compute_minute(tables, names, bars=bars)
+    rows = compute_minute(tables, names, begin, end, bars, catalogue, warm_reach(tables, catalogue))
     rows = rows.where(date_range_predicate("trade_date", start, end))
     store.upsert(rows, replace_range=(start, end), factors=names)
     return store.read(names, start, end)

@@ -7,23 +7,28 @@ name the short indicator (``close``) or the full name
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.sources.market import BASIC_MEASURES
+from panelforge.sources.market import BASIC_MEASURES, MarketTables
 
 
 @dataclass(frozen=True)
 class Source:
-    """A table with its standard keys and its logical-to-physical measure names."""
+    """A table with its standard keys and its logical-to-physical measure names.
+
+    ``read`` gives the table under its standard key names; ``unique`` says that no key repeats.
+    """
 
     name: str
     keys: tuple[str, ...]
     indicators: dict[str, str] = field(default_factory=dict)
     frequency: str = "day"
+    read: Callable[[MarketTables], DataFrame] | None = None
+    unique: bool = False
 
     def full_name(self, indicator: str) -> str:
         if indicator in self.indicators:
@@ -44,25 +49,50 @@ def _measures(source: str, physical: Sequence[str]) -> dict[str, str]:
 
 # The sources the built-in factors read, with their clean key names.
 DAY_BARS = Source(
-    "stockDayKBar", ("symbol", "trade_date"), _measures("stockDayKBar", ("open", "high", "low", "close", "volume", "amount"))
+    "stockDayKBar",
+    ("symbol", "trade_date"),
+    _measures("stockDayKBar", ("open", "high", "low", "close", "volume", "amount")),
+    read=lambda tables: tables.day_bars,
+    unique=True,
 )
 DAY_INDEX = Source(
     "stockDayIndex",
     ("trade_date",),
     _measures("stockDayIndex", ("open", "high", "low", "close", "pct_chg", "pre_close", "volume", "amount")),
+    read=lambda tables: tables.benchmark_index,
+    unique=True,
 )
 MINUTE_BARS = Source(
     "stockMin1KBar",
     ("symbol", "trade_date", "trade_time"),
     _measures("stockMin1KBar", ("open", "high", "low", "close", "volume", "amount")),
     frequency="minute",
+    read=lambda tables: tables.minute_bars,
+    unique=True,
 )
 DAY_BASIC = Source(
     "stockBasic",
     ("symbol", "trade_date"),
     _measures("stockBasic", BASIC_MEASURES),
+    read=lambda tables: tables.daily_basic,
+    unique=True,
+)
+STOCK_INFO = Source(
+    "stockInfo",
+    ("symbol",),
+    _measures("stockInfo", ("name", "exchange", "board", "industry", "list_date", "delist_date")),
+    frequency="static",
+    read=lambda tables: tables.stock_info,
 )
 
+# Sources by name, in the order in which they join a working table.
+SOURCES = {s.name: s for s in (DAY_BARS, MINUTE_BARS, DAY_INDEX, DAY_BASIC, STOCK_INFO)}
+
+
+def user_source(name: str, keys: Sequence[str], measures: Sequence[str], read: Callable[[MarketTables], DataFrame]) -> Source:
+    """A table of the user's own; a factor names its measures ``<name>_<measure>``."""
+    return Source(name, tuple(keys), _measures(name, measures), read=read)
+
 
 def project_indicators(df: DataFrame, source: Source, requested: Sequence[str]) -> DataFrame:
     """Keys plus the requested measures under their logical names, values unchanged."""
