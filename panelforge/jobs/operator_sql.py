@@ -79,6 +79,11 @@ def long_rows(names, where: str = "TRUE") -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def exact_rows(names) -> str:
+    """Like :func:`long_rows`, with unrounded values."""
+    return "\nUNION ALL\n".join(f"SELECT symbol, trade_date, '{n}' AS factor, v AS value FROM {FACTOR_CTES[n]}" for n in names)
+
+
 ALL_DAILY = list(FACTOR_CTES)
 TIDE_NAMES = ["shio", "shioStrong", "shioWeak", "shio_avg20", "shio_std20", "shioStrong_avg20",
               "shioStrong_std20", "shioWeak_avg20", "shioWeak_std20"]
