@@ -25,15 +25,18 @@ class AddressRule:
 class TrustSettings:
     """``damping`` is the share of trust passed on over links in each round.
 
-    Rounds end once all ranks together change by less than ``tolerance`` and no
-    further host is reached; more than ``most_rounds`` are an error.
-    A host is blocked when its distrust exceeds ``threshold`` times its trust.
+    Rounds end once all ranks together change by less than ``tolerance``, which takes
+    about 115 at these settings, however long the chains of links are; more than ``most_rounds`` are an error.
+    A host is blocked when its distrust exceeds ``threshold`` times its trust and
+    is at least ``least`` of what a blocked host starts each round with, on
+    average.  Distrust that comes from far away, or spread over many hosts, is less.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-8
     most_rounds: int = 1000
     threshold: float = 1.0
+    least: float = 0.5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -90,9 +93,9 @@ def spread(links: DataFrame, seeds: DataFrame, settings: TrustSettings = TrustSe
         before = rank.select("host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
         both = passed.unionByName(restart).withColumn("before", F.lit(0.0)).unionByName(before)
         both = stored(both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "ranks")
-        change, reached = both.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.count_if(F.col("before") == 0)).first()
+        change = both.agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0]
         rank = both.select("host", "rank")
-        if change < settings.tolerance and not reached:
+        if change < settings.tolerance:
             return rank
     raise RuntimeError(f"ranks did not settle in {settings.most_rounds} rounds")
 
@@ -120,9 +123,11 @@ def judge_urls(
     seeds = stored(seeds, "seed-pages")
     trust = spread(links, seeds.where("verdict = 'allow'"), settings).withColumnRenamed("rank", "trust")
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    distrust = spread(back, seeds.where("verdict = 'block'"), settings).withColumnRenamed("rank", "distrust")
+    blocked = seeds.where("verdict = 'block'")
+    least = settings.least * (1 - settings.damping) / max(blocked.count(), 1)
+    distrust = spread(back, blocked, settings).withColumnRenamed("rank", "distrust")
     standing = trust.join(distrust, "host", "full").na.fill(0.0, ["trust", "distrust"])
-    suspect = F.coalesce(F.col("distrust") > settings.threshold * F.col("trust"), F.lit(False))
+    suspect = F.coalesce((F.col("distrust") > settings.threshold * F.col("trust")) & (F.col("distrust") >= least), F.lit(False))
     return judged.join(standing, "host", "left").select(
         "page_id", "host", "path", F.col("_found.rule").alias("rule"),
         F.coalesce(F.col("_found.verdict"), F.when(suspect, "block").otherwise("allow")).alias("verdict"), "trust", "distrust",

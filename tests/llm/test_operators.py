@@ -68,6 +68,19 @@ def test_shards_are_even_gapless_and_keep_small_groups_together(spark, prose):
     assert sharding.shard_by_bytes(docs.limit(0), 16).count() == 0
 
 
+def test_overfull_ranges_are_split_by_text(spark, prose):
+    """Pairs of equal texts stay together, whatever the input's columns are called."""
+    texts = [t for i in range(3000) for t in [prose(i, 8)] * 2] + [prose(9999, 60)] * 3000
+    docs = spark.createDataFrame([(i, t, i, "k", "S") for i, t in enumerate(texts)], "doc_id long, text string, _row long, _key string, Size string")
+    rows = sharding.shard_by_bytes(docs, 16, ranges_per_shard=2, bytes_per_piece=20_000).collect()
+    shards = defaultdict(set)
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+        assert (r["_row"], r["_key"], r["size"]) == (r.doc_id, "k", len(texts[r.doc_id]) + 1)
+    assert len(rows) == len(texts) and len(shards.pop(prose(9999, 60))) > 1
+    assert {len(s) for s in shards.values()} == {1}
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_budget_is_met_with_the_documents_there_are(seed):
     rng = np.random.default_rng(seed)
@@ -195,6 +208,15 @@ def test_verdicts_follow_rules_first_and_links_then(spark):
     assert urls.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_distrust_from_far_away_blocks_nobody(spark):
+    """A chain of hosts, each linking to the next and the last one to a blocked host."""
+    rows = [(i, f"http://h{i}.example/", f'<a href="http://h{i + 1}.example/">') for i in range(12)]
+    pages = spark.createDataFrame([*rows, (12, "http://h12.example/", "")], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, [urls.AddressRule("block", "h12.example/")], urls.TrustSettings(tolerance=1e-4)).collect()}
+    assert got[12] == got[11] == "block"
+    assert got[0] == got[3] == "allow"
+
+
 def test_drawings_and_open_dialogs_show_their_text():
     drawing = (
         "<p>Sales<svg><title>no</title><style/><desc>no</desc><defs><text>no</text></defs><metadata>no</metadata>"
@@ -217,6 +239,10 @@ def test_ranks_reach_the_end_of_a_long_chain(spark):
     seeds = spark.createDataFrame([("h0", 1)], "host string, weight long")
     got = {r.host: r["rank"] for r in urls.spread(links, seeds).collect()}
     assert got == pytest.approx({f"h{i}": 0.15 * 0.85**i for i in range(13)})
+    # A chain of any length settles, as what is passed on shrinks with every link.
+    longer = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(2000)], "source string, target string, links long")
+    got = {r.host: r["rank"] for r in urls.spread(longer, seeds, urls.TrustSettings(tolerance=1e-3)).collect()}
+    assert got["h20"] == pytest.approx(0.15 * 0.85**20)
     with pytest.raises(RuntimeError, match="did not settle"):
         urls.spread(links, seeds, urls.TrustSettings(most_rounds=3))
 

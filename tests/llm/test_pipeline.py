@@ -3,7 +3,7 @@
 import corpus_pipeline
 from panelforge.llm.mixing import mix_sources
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, _row string, _Quality string"
 
 
 def _tables(spark, folder, prose):
@@ -29,7 +29,7 @@ def test_each_stage_drops_what_it_is_for(spark, tmp_path, prose):
     docs = _tables(spark, tmp_path, prose)
     ids = lambda frame: sorted(r.doc_id for r in frame.select("doc_id").collect() if r.doc_id is not None)
     good = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
-    assert good.columns == docs.columns
+    assert good.columns == docs.columns and {r["_row"] for r in good.collect()} == {"s"}
     assert set(range(60)) <= set(ids(good)) and not set(range(100, 160)) & set(ids(good))
 
     unique = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
