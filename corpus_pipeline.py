@@ -12,23 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm import decontamination, mixing, near_duplicates, quality_model, reports, sharding
-from panelforge.llm.text import stored
+from panelforge.llm.text import free_name, stored
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """The documents with ``_row``, a key of each row: the id where all are distinct, else a stored number."""
-    key = F.col("doc_id").cast("long")
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of each row, and its name: the id where all are distinct, else a stored number."""
+    name, key = free_name(docs, "_row"), F.col("doc_id").cast("long")
     rows, ids = docs.agg(F.count("*"), F.countDistinct(key)).first()
     if rows == ids:
-        return docs.withColumn("_row", key)
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+        return docs.withColumn(name, key), name
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "rows"), name
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    model = quality_model.fit_quality_model(docs, reports.table(spark, data_dir, "labels"))
-    scored = quality_model.score_quality(docs, model, score_col="_quality")
-    return scored.where(F.col("_quality") >= reports.GOOD_SCORE).drop("_quality")
+    """Drop the documents that the quality classifier rejects.
+
+    Like in all stages, columns that aren't used here may have any name and come
+    through unchanged, NULL and empty texts are judged like others, and an empty table stays empty.
+    """
+    model, score = quality_model.fit_quality_model(docs, reports.table(spark, data_dir, "labels")), free_name(docs, "_quality")
+    scored = quality_model.score_quality(docs, model, score_col=score)
+    return scored.where(F.col(score) >= reports.GOOD_SCORE).drop(score)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,26 +40,27 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
     Every row is a document of its own, also if it has no id or repeats one.
     """
-    rows = _with_row_key(docs)
-    groups = near_duplicates.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, key = _with_row_key(docs)
+    groups = near_duplicates.near_duplicates(rows, id_col=key).select(F.col("doc_id").alias(key), F.col("component_id").alias("group"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row")))
+    kept = rows.select(key, "doc_id").join(groups, key).groupBy("group").agg(first.alias("first")).select(F.col("first.row").alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    rows = _with_row_key(docs)
-    leaks = decontamination.find_leaks(rows, reports.table(spark, data_dir, "benchmark"), id_col="_row")
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
+    rows, key = _with_row_key(docs)
+    leaks = decontamination.find_leaks(rows, reports.table(spark, data_dir, "benchmark"), id_col=key)
+    return rows.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks for."""
-    rows = _with_row_key(docs)
-    copies = mixing.mix_sources(rows, id_col="_row").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies"))
-    taken = rows.join(copies, "_row").where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    rows, key = _with_row_key(docs)
+    times = free_name(rows, "_copies")
+    copies = mixing.mix_sources(rows, id_col=key).select(F.col("doc_id").alias(key), F.col("copies").alias(times))
+    taken = rows.join(copies, key).where(F.col(times) > 0)
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times))).alias(times)).select(docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
