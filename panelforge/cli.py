@@ -10,6 +10,10 @@ the package (for example as ``panelforge.zip``) and submit this file::
     ... refresh  --data /raw --store /factors/day --start D [--end D] [--minute-store /factors/minute]
     ... late     --data /raw --store /factors/day --received-until TS [--minute-store /factors/minute]
     ... coverage --store /factors/day
+    ... bars     --data /raw --minute-table /clean/minute [--received-after TS]
+
+``bars`` keeps the clean minute bars as a table, from new deliveries alone;
+``daily``, ``minute`` and ``refresh`` read it with ``--minute-table``.
 
 ``python -m panelforge <command> ...`` does the same with the session that
 ``getOrCreate`` finds.  The session's settings (master, executors, and
@@ -31,6 +35,7 @@ from panelforge.plans.runs import refresh, refresh_minute, reprocess_late_bars,
 from panelforge.session import fresh_folder
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import DEFAULT_BENCHMARK, MarketTables
+from panelforge.sources.minute_table import KeptMarketTables, MinuteTable
 
 
 def _names(text: str | None) -> list[str] | None:
@@ -53,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
             p.add_argument("--benchmark", default=DEFAULT_BENCHMARK, help="index code of the benchmark")
         if store:
             p.add_argument("--store", required=True, help="daily factor store")
+        if name in ("daily", "minute", "refresh", "bars"):
+            p.add_argument("--minute-table", required=name == "bars", help="table of clean minute bars")
         if minute_store:
             p.add_argument("--minute-store", required=name == "minute", help="minute factor store")
         return p
@@ -77,6 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     late.add_argument("--factors")
     late.add_argument("--received-until", required=True, help="ISO timestamp; UTC when no offset is given")
 
+    bars = command("bars", "fold deliveries into the table of clean minute bars", store=False)
+    bars.add_argument("--received-after", help="ISO timestamp; only later deliveries are read")
+
     command("coverage", "rows, NULL values and symbols per factor and month", data=False)
     return parser
 
@@ -94,7 +104,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(json.dumps(summary))
         return summary
 
+    if args.command == "bars":
+        after = _instant(args.received_after) if args.received_after else None
+        MinuteTable(spark, args.minute_table).fold(MarketTables(spark, args.data, received_after=after).raw("stock_min_bar"))
+        print(json.dumps(summary))
+        return summary
+
     tables = MarketTables(spark, args.data, benchmark=args.benchmark)
+    if getattr(args, "minute_table", None):
+        tables = KeptMarketTables(spark, args.data, MinuteTable(spark, args.minute_table), benchmark=args.benchmark)
     daily_store = FactorStore(spark, args.store) if getattr(args, "store", None) else None
     minute_store = FactorStore(spark, args.minute_store, "minute") if getattr(args, "minute_store", None) else None
     if args.command == "daily":

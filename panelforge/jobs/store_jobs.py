@@ -25,6 +25,7 @@ from panelforge.plans.runs import (
 from panelforge.session import fresh_folder
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables
+from panelforge.sources.minute_table import MinuteTable
 
 # The example run covers every enabled daily factor over this span.
 BACKFILL_START = dt.date(2017, 1, 1)
@@ -109,6 +110,14 @@ def minute_late_bar_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(minute.read())
 
 
+def minute_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean minute bars kept as a table: the rows received by the cutoff first, then all later ones folded in."""
+    table = MinuteTable(spark, fresh_folder(spark, "minute_table"))
+    table.fold(MarketTables(spark, data_dir, received_until=LATE_CUTOFF).raw("stock_min_bar"))
+    table.fold(MarketTables(spark, data_dir, received_after=LATE_CUTOFF).raw("stock_min_bar"))
+    return table.read()
+
+
 def store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store holding an earlier run is rebuilt from a run of two factors only."""
     store = new_store(spark)

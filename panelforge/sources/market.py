@@ -181,26 +181,44 @@ def quarantined_minute_bars(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", minute_bar_problem(raw)).where(F.col("reason").isNotNull())
 
 
-def clean_minute_bars(raw: DataFrame) -> DataFrame:
-    """One valid bar per ``(symbol, trade_date, trade_time)``, latest receipt winning.
+MINUTE_KEYS = ["symbol", "trade_date", "trade_time"]
 
-    Invalid bars (negative volume, high below low, a missing open, high or low)
-    never reach the output.  Bars off the continuous grid, such as call-auction
-    bars, are kept; NULL volume, amount or close are carried as NULL.
-    """
+
+def received_minute_bars(raw: DataFrame) -> DataFrame:
+    """Valid bars under their standard names, with ``receipt``: of one key, the bar with the greatest counts."""
     staged = raw.where(minute_bar_problem(raw).isNull()).select(
         normalise_code("symbol").alias("symbol"),
         F.col("TradeDate").alias("trade_date"),
         F.col("TradeTime").alias("trade_time"),
         *BAR_MEASURES,
         "recv_ts",
-        _receipt_order(F.col("symbol"), F.col("recv_ts")).alias("_order"),
+        _receipt_order(F.col("symbol"), F.col("recv_ts")).alias("receipt"),
     )
-    return _latest_per_key(
-        with_keys(staged), ["symbol", "trade_date", "trade_time"], [*BAR_MEASURES, "recv_ts"], "_order"
+    return with_keys(staged)
+
+
+def latest_minute_bars(received: DataFrame, *more: str) -> DataFrame:
+    """One bar per key of :func:`received_minute_bars`, with the columns ``more``."""
+    return _latest_per_key(received, MINUTE_KEYS, [*BAR_MEASURES, "recv_ts", *more], "receipt")
+
+
+def count_sessions(bars: DataFrame) -> DataFrame:
+    """Clean bars and the first and last bar time of each session."""
+    return bars.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("bars"), F.min("trade_time").alias("first_time"), F.max("trade_time").alias("last_time")
     )
 
 
+def clean_minute_bars(raw: DataFrame) -> DataFrame:
+    """One valid bar per ``(symbol, trade_date, trade_time)``, latest receipt winning.
+
+    Invalid bars (negative volume, high below low, a missing open, high or low)
+    never reach the output.  Bars off the continuous grid, such as call-auction
+    bars, are kept; NULL volume, amount or close are carried as NULL.
+    """
+    return latest_minute_bars(received_minute_bars(raw))
+
+
 def clean_daily_basic(raw: DataFrame) -> DataFrame:
     """One fundamentals row per ``(symbol, trade_date)`` with vendor codes normalised.
 
@@ -301,6 +319,11 @@ class MarketTables:
     def minute_bars(self) -> DataFrame:
         return clean_minute_bars(self.raw("stock_min_bar"))
 
+    @property
+    def minute_sessions(self) -> DataFrame:
+        """Bar count and first and last bar time of each session with a clean bar."""
+        return count_sessions(self.minute_bars)
+
     @property
     def minute_spans(self) -> DataFrame:
         """Per symbol, ``first_date`` and ``last_date`` of its minute-bar deliveries.

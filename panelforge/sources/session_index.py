@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from panelforge.functions.columns import normalise_code
 from panelforge.session import staged
 from panelforge.sources.factor_store import month_column, path_exists
-from panelforge.sources.market import MarketTables, with_keys
+from panelforge.sources.market import MarketTables, count_sessions, with_keys
 
 SESSION = ["symbol", "trade_date"]
 _COLUMNS = "symbol string, trade_date date, bars long, first_time int, last_time int"
 
 
-def count_sessions(bars: DataFrame) -> DataFrame:
-    """Clean bars and the first and last bar time of each session."""
-    return bars.groupBy(*SESSION).agg(
-        F.count(F.lit(1)).alias("bars"), F.min("trade_time").alias("first_time"), F.max("trade_time").alias("last_time")
-    )
-
-
 class SessionIndex:
     """Bar count and first and last bar time per symbol and session, by month under ``path``."""
 
@@ -43,15 +36,21 @@ class SessionIndex:
         rewritten.  A new index counts every session.
         """
         if not path_exists(self.spark, self.path):
-            self._write(count_sessions(tables.minute_bars), "errorifexists")
+            self.recount(tables.minute_bars, None)
             return
         late = MarketTables(self.spark, tables.data_dir, received_after=received_after, landing_dir=tables.landing_dir)
         keys = late.raw("stock_min_bar").select(normalise_code("symbol").alias("symbol"), F.col("TradeDate").alias("trade_date"))
-        touched = staged(with_keys(keys).distinct(), "touched-sessions")
+        self.recount(tables.minute_bars, staged(with_keys(keys).distinct(), "touched-sessions"))
+
+    def recount(self, clean: DataFrame, touched: DataFrame | None) -> None:
+        """Count the sessions in ``touched`` again from all clean bars; a new index counts every session."""
+        if touched is None or not path_exists(self.spark, self.path):
+            self._write(count_sessions(clean), "errorifexists")
+            return
         first, last = touched.agg(F.min("trade_date"), F.max("trade_date")).first()
         if first is None:
             return
-        bars = tables.minute_bars.where(F.col("trade_date").between(F.lit(first), F.lit(last)))
+        bars = clean.where(F.col("trade_date").between(F.lit(first), F.lit(last)))
         counted = count_sessions(bars.join(touched, SESSION, "left_semi"))
         months = touched.select(month_column().alias("month")).distinct()
         others = self._stored().join(F.broadcast(months), "month", "left_semi").drop("month").join(touched, SESSION, "left_anti")
