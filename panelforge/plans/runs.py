@@ -16,7 +16,7 @@ from panelforge.plans.catalogue import CATALOGUE, ENABLED_DAILY, MINUTE_FACTORS,
 from panelforge.plans.compute import compute_long, compute_minute
 from panelforge.plans.frames import DateLike, as_date, date_range_predicate, filter_date_range
 from panelforge.plans.minute import bars_before
-from panelforge.plans.refresh import earliest_late_date, minute_warm_sessions, refresh_long, warm_reach
+from panelforge.plans.refresh import changed_ranges, late_dates, minute_warm_sessions, refresh_long, warm_reach
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables
 
@@ -147,16 +147,18 @@ def reprocess_late_bars(
 ) -> dt.date | None:
     """Fold bars received after ``received_until`` into stores built before them.
 
-    Every date from the earliest trade date of a late bar onward is
-    recomputed with warm windows and replaced in the daily ``store`` and in
-    ``minute_store``, where given; earlier dates cannot change.  Returns
-    that first recomputed date, or None when no bar arrived late.
+    The dates that a late bar can change, through windows and date means, are
+    recomputed with warm windows and replaced in the daily ``store``; others aren't written.  In
+    ``minute_store``, where given, every date from the earliest late minute
+    bar on is.  Returns the earliest trade date of a late bar, or None when no bar arrived late.
     """
-    first = earliest_late_date(tables, received_until)
-    if first is None:
+    late = late_dates(tables, received_until)
+    if not any(late.values()):
         return None
     if store is not None:
-        refresh(tables, store, names, first, None, catalogue)
-    if minute_store is not None:
-        refresh_minute(tables, minute_store, None, first, None)
-    return first
+        names = check_names(ENABLED_DAILY if names is None else names, catalogue)
+        for start, end in changed_ranges(tables, names, late, catalogue):
+            refresh(tables, store, names, start, end, catalogue)
+    if minute_store is not None and late["stock_min_bar"]:
+        refresh_minute(tables, minute_store, None, late["stock_min_bar"][0], None)
+    return min(dates[0] for dates in late.values() if dates)
