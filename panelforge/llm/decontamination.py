@@ -119,15 +119,16 @@ def find_leaks(
     fetches the surroundings of the shingles found.
     """
     width = settings.width
-    items = benchmark.where(F.col(item_col).isNotNull()).select(
-        F.col(item_col).alias("item_id"), _shingles(plain_words(F.col(item_text_col)), width).alias("item_shingles")
-    ).where("item_shingles IS NOT NULL")
+    # Words get a step of their own wherever shingles are made of them, or each shingle would split the text again.
+    items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item_id"), plain_words(F.col(item_text_col)).alias("tokens"))
+    items = items.select("item_id", _shingles(F.col("tokens"), width).alias("item_shingles")).where("item_shingles IS NOT NULL")
     items = items.select("*", F.size("item_shingles").alias("size"), _fingerprint(F.col("item_shingles")).alias("item_bits")).distinct()
     items = stored(items.withColumn("item_key", F.monotonically_increasing_id()), "items")
 
     words = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), plain_words(F.col(text_col)).alias("tokens"))
     share = min(1.0, settings.sample_docs / max(docs.count(), 1))
-    sampled = words.sample(share, seed=11).select(F.explode(_shingles(F.col("tokens"), width)).alias("shingle"))
+    sampled = docs.sample(share, seed=11).select(plain_words(F.col(text_col)).alias("tokens"))
+    sampled = sampled.select(F.explode(_shingles(F.col("tokens"), width)).alias("shingle"))
     known = items.select(F.explode("item_shingles").alias("shingle")).distinct()
     # At most as many rows as the sample has words.
     common = sampled.join(known, "shingle", "left_semi").groupBy("shingle").agg(F.count("*").alias("of_docs"))
@@ -147,9 +148,8 @@ def find_leaks(
     # Hits grow with the corpus, so they are never broadcast; the texts are cut into words after the join.
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(spots.hint("merge"), "doc_id")
     near = texts.select("doc_id", plain_words(F.col("text")).alias("tokens"), "spots").select("doc_id", "tokens", F.explode("spots").alias("spot"))
-    near = near.select(
-        "doc_id", "spot.*", _shingles(F.slice("tokens", F.col("spot.first") + 1, F.col("spot.last") - F.col("spot.first") + width), width).alias("around")
-    ).join(items, "item_key")
+    near = near.select("doc_id", "spot.*", F.slice("tokens", F.col("spot.first") + 1, F.col("spot.last") - F.col("spot.first") + width).alias("part"))
+    near = near.select("doc_id", "item_key", "first", "last", _shingles(F.col("part"), width).alias("around")).join(items, "item_key")
     matches = F.filter(F.sequence(F.lit(0), F.size("around") - 1), lambda i: F.array_contains("item_shingles", F.get("around", i)))
     near = near.withColumn("matches", matches).withColumn(
         "begin", F.explode(_dense_starts(F.col("matches"), F.col("size"), _enough(F.col("size"), settings.similarity)))
