@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,23 +46,52 @@ _IMPLIED = {
     "body": ({"head"}, set()),
 }
 _CLOSES_P = _BLOCK - {"body", "html", "li", "dt", "dd", "tr", "option", "caption", "legend", "summary", "text"}
-#: Elements nested deeper than this become siblings, as browsers do at a depth of their own.
-_DEEPEST = 256
-#: Columns are aligned by their cells of up to so many characters; longer ones run over.
-_WIDEST = 80
+_ROW_PARTS = {"tr", "tbody", "tfoot"}
+_TABLE_PARTS = _ROW_PARTS | {"thead", "table", "body", "html"}
+#: Fields whose value stands on the page.
+_SHOWN_FIELDS = {"submit", "reset", "button", "text", "search", "email", "url", "tel", "number"}
+#: Tables inside more tables than this are laid out as plain blocks.
+_DEEPEST_TABLE = 40
+#: Lists and quotes are indented by so many levels at most.
+_DEEPEST_INDENT = 40
+#: Cells further right don't reach down into later rows.
+_MOST_COLUMNS = 1000
+#: A cell of up to this length always counts towards the width of its column.
+_NARROW = 80
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
 
 class Node:
-    """An element: its tag, whether it shows, and text or elements inside."""
+    """An element: its tag, whether it shows, text or elements inside, and a cell's columns and rows."""
 
-    __slots__ = ("children", "start", "tag", "visible")
+    __slots__ = ("children", "columns", "rows", "start", "tag", "visible")
 
     def __init__(self, tag: str, visible: bool = True, start: int = 1):
         self.tag, self.visible, self.start = tag, visible, start
+        self.columns = self.rows = 1
         self.children: list[Node | str] = []
 
 
+class _Open:
+    """The open elements, with the places of each tag, so that none has to be searched for."""
+
+    def __init__(self, root: Node):
+        self.nodes = [root]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags, else 0."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def close(self, place: int) -> None:
+        while len(self.nodes) > place:
+            self.places[self.nodes.pop().tag].pop()
+
+
 def build_tree(source: str) -> Node:
     """Parse a page leniently: missing end tags are implied, stray ones ignored.
 
@@ -69,12 +100,12 @@ def build_tree(source: str) -> Node:
     more than a few times.
     """
     root = Node("#root")
-    stack = [root]
+    opened = _Open(root)
     at = 0
     quotes = True
     while m := _TOKEN.search(source, at):
         if m.start() > at:
-            stack[-1].children.append(html.unescape(source[at : m.start()]))
+            opened.nodes[-1].children.append(html.unescape(source[at : m.start()]))
         at = m.end()
         attrs = ""
         if m["tag"]:
@@ -86,50 +117,39 @@ def build_tree(source: str) -> Node:
                 break
             attrs, at = source[m.end() : end], end + 1
         if m["cdata"]:
-            stack[-1].children.append(m["cdata"])
+            opened.nodes[-1].children.append(m["cdata"])
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
         if m["close"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
-                if stack[i].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot", "body", "html"):
-                    break
+            place = opened.innermost((tag,))
+            if place and (tag in _TABLE_PARTS or place >= opened.innermost(("td", "th", "table"))):
+                opened.close(place)
             continue
-        _close_implied(stack, tag)
+        _close_implied(opened, tag)
         node = _element(tag, attrs)
-        if tag in _HIDDEN_IN_SVG and _in_svg(stack):
+        in_svg = opened.innermost(("svg",)) > 0
+        if tag in _HIDDEN_IN_SVG and in_svg:
             node.visible = False
-        if len(stack) > _DEEPEST:
-            node.visible = stack.pop().visible and node.visible
-        stack[-1].children.append(node)
-        if tag in _RAW and not (attrs.endswith("/") and _in_svg(stack)):
+        opened.nodes[-1].children.append(node)
+        if tag in _RAW and not (attrs.endswith("/") and in_svg):
             end = re.compile(rf"</{tag}\s*>", re.I).search(source, at)
             if node.visible and tag not in _HIDDEN:
                 node.children.append(html.unescape(source[at : end.start() if end else len(source)]))
             at = end.end() if end else len(source)
         elif tag not in _VOID and not attrs.endswith("/"):
-            stack.append(node)
-    stack[-1].children.append(html.unescape(source[at:]))
+            opened.push(node)
+    opened.nodes[-1].children.append(html.unescape(source[at:]))
     return root
 
 
-def _in_svg(stack: list[Node]) -> bool:
-    return any(node.tag == "svg" for node in stack)
-
-
-def _close_implied(stack: list[Node], tag: str) -> None:
+def _close_implied(opened: _Open, tag: str) -> None:
     ends, until = _IMPLIED.get(tag, (set(), set()))
     if tag in _CLOSES_P:
         ends, until = ends | {"p"}, until | {"table", "td", "th", "li", "div", "svg"}
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in ends:
-            del stack[i:]
-            if tag not in ("tr", "tbody", "tfoot"):
-                break
-        elif stack[i].tag in until:
+    while (place := opened.innermost(ends)) > opened.innermost(until):
+        opened.close(place)
+        if tag not in _ROW_PARTS:
             break
 
 
@@ -141,19 +161,31 @@ def _element(tag: str, attrs: str) -> Node:
     hidden = hidden or (tag == "input" and found.get("type", "").lower() == "hidden")
     start = found.get("start", "1")
     node = Node(tag, not hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
+    if tag in ("td", "th"):
+        node.columns = min(_whole(found.get("colspan")) or 1, _MOST_COLUMNS)
+        # A cell of 0 rows reaches to the end of its group.
+        node.rows = _whole(found.get("rowspan")) if "rowspan" in found else 1
     if tag == "img" and found.get("alt"):
         node.children.append(html.unescape(found["alt"]))
+    if tag == "input" and found.get("value") and (found.get("type") or "text").lower() in _SHOWN_FIELDS:
+        node.children.append(f" {html.unescape(found['value'])} ")
     return node
 
 
+def _whole(value: str | None) -> int:
+    return int(value) if re.fullmatch(r"[0-9]{1,5}", value or "") else 1
+
+
 class _Page:
     """Collects lines, with white space collapsed as a browser does."""
 
-    def __init__(self) -> None:
+    def __init__(self, padding: int, tables: int = 0) -> None:
+        self.padding = padding
+        self.tables = tables
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap = False
-        self.indent = ""
+        self.indent = 0
         self.mark = ""
 
     def text(self, value: str) -> None:
@@ -174,18 +206,23 @@ class _Page:
         if self.gap and self.lines:
             self.lines.append("")
         self.gap = False
-        self.lines.append(self.indent + self.mark + value)
+        self.lines.append("  " * min(self.indent, _DEEPEST_INDENT) + self.mark + value)
         self.mark = ""
 
 
-def render(source: str | None) -> str:
+def render(source: str | None, table_padding: int = 1_000_000) -> str:
     """All visible text of a page.
 
     Paragraphs, headings, lists and tables are set off by an empty line, list
     items get a bullet or their number, and the cells of a table's columns are
-    aligned.  NULL gives an empty text.
+    aligned, also below and beside cells that span several.  NULL gives an
+    empty text.
+
+    Aligning a column takes as many characters in each row as its longest cell
+    has.  ``table_padding`` bounds them for a table: a cell too long for it
+    runs over instead of widening its column.
     """
-    page = _Page()
+    page = _Page(table_padding)
     _render(build_tree(source or ""), page)
     page.end()
     return "\n".join(page.lines)
@@ -215,7 +252,7 @@ def _render(top: Node, page: _Page) -> None:
             if tag in ("ul", "ol", "menu"):
                 numbers.pop()
             if tag in ("blockquote", "dd"):
-                page.indent = page.indent[:-2]
+                page.indent -= 1
             if tag == "li":
                 page.mark = ""
             continue
@@ -225,11 +262,13 @@ def _render(top: Node, page: _Page) -> None:
             if page.line:
                 page.end()
             continue
+        if tag in ("td", "th"):
+            page.text(" ")
         block = tag in _BLOCK
         if block:
             page.end()
             page.gap = page.gap or (tag in _SPACED and not (tag in ("ul", "ol") and numbers) and not page.mark)
-        if tag == "table":
+        if tag == "table" and page.tables < _DEEPEST_TABLE:
             _table(node, page)
             page.gap = True
             continue
@@ -240,66 +279,105 @@ def _render(top: Node, page: _Page) -> None:
             if numbers and numbers[-1] is not None:
                 mark = f"{numbers[-1]}. "
                 numbers[-1] += 1
-            page.mark = "  " * (len(numbers) - 1) + mark
+            page.mark = "  " * min(len(numbers) - 1, _DEEPEST_INDENT) + mark
         if block:
             work.append(("close", node, ""))
             if tag in ("blockquote", "dd"):
-                page.indent += "  "
+                page.indent += 1
         pre = "pre" if tag == "pre" or extra == "pre" else ""
         work.extend(("open", child, pre) for child in reversed(node.children))
 
 
 def _table(table: Node, page: _Page) -> None:
     """Rows of a table with its columns aligned; cells of several lines keep them apart by a space."""
-    rows: list[list[str]] = []
+    rows: list[list[tuple[int, int, str]]] = []  # cells: first column, column after the last, text
+    row: list[tuple[int, int, str]] | None = None
+    held: dict[int, int] = {}  # rows that a cell above still takes of a column
     work: list[Node | str] = list(reversed(table.children))
     while work:
         node = work.pop()
         if isinstance(node, str):
             if node.strip():
-                rows.append([_SPACES.sub(" ", node).strip()])
+                rows.append([(0, 1, _SPACES.sub(" ", node).strip())])
         elif not node.visible:
             continue
         elif node.tag in ("td", "th"):
-            if not rows:
-                rows.append([])
-            cell = _Page()
-            body = Node("div")
-            body.children = node.children
-            _render(body, cell)
-            cell.end()
-            rows[-1].append(" ".join(x.strip() for x in cell.lines if x))
+            if row is None:
+                rows.append(row := [])
+            at = row[-1][1] if row else 0
+            while held.get(at, 0) > 0:
+                at += 1
+            row.append((at, at + node.columns, _cell_text(node, page)))
+            if node.rows != 1:
+                # Counted from this row on, whose end takes one off.
+                held.update((c, -(node.rows or 1_000_000)) for c in range(at, min(at + node.columns, _MOST_COLUMNS)))
         elif node.tag == "tr":
-            rows.append([])
+            held = {c: abs(n) - 1 for c, n in held.items() if abs(n) > 1}
+            rows.append(row := [])
             work.extend(reversed(node.children))
         elif node.tag in ("thead", "tbody", "tfoot"):
+            held, row = {}, None
             work.extend(reversed(node.children))
         else:
-            inner = _Page()
+            inner = _Page(page.padding, page.tables + 1)
             _render(node, inner)
             inner.end()
-            rows.extend([x] for x in inner.lines if x)
-    rows = [r for r in rows if any(r)]
-    widths: dict[int, int] = {}
+            rows.extend([(0, 1, x)] for x in inner.lines if x)
+    for line in _aligned([r for r in rows if any(text for _, _, text in r)], page.padding):
+        page.put(line)
+
+
+def _cell_text(node: Node, page: _Page) -> str:
+    cell = _Page(page.padding, page.tables + 1)
+    body = Node("div")
+    body.children = node.children
+    _render(body, cell)
+    cell.end()
+    return " ".join(x.strip() for x in cell.lines if x)
+
+
+def _aligned(rows: list[list[tuple[int, int, str]]], padding: int) -> Iterator[str]:
+    """Each row as a line whose cells start where their columns do."""
+    widest = max(_NARROW, padding // max(sum(map(len, rows)), 1))
+    columns = sorted({first for row in rows for first, _, _ in row})
+    place = {c: i for i, c in enumerate(columns)}
+    widths = [0] * len(columns)
+    spanning = []
     for row in rows:
-        if len(row) > 1:
-            for i, cell in enumerate(row):
-                if len(cell) <= _WIDEST:
-                    widths[i] = max(widths.get(i, 0), len(cell))
+        if len(row) == 1 and row[0][0] == 0:
+            continue  # a heading or note across the table
+        for first, end, text in row:
+            i, last = place[first], bisect_left(columns, end) - 1
+            if i == last and len(text) <= widest:
+                widths[i] = max(widths[i], len(text))
+            elif i < last < len(columns) - 1:
+                spanning.append((last, i, len(text)))
+    for last, i, size in sorted(spanning):
+        if size <= widest:
+            widths[last] += max(0, size - sum(widths[i : last + 1]) - 2 * (last - i))
+    starts = [0, *accumulate(w + 2 for w in widths)]
     for row in rows:
-        page.put("  ".join(c.ljust(widths.get(i, 0)) for i, c in enumerate(row)).rstrip())
+        parts, size = [], 0
+        for first, _, text in row:
+            if text:
+                gap = max(starts[place[first]] - size, 2 if size else 0)
+                parts += [" " * gap, text]
+                size += gap + len(text)
+        yield "".join(parts)
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", table_padding: int = 1_000_000) -> DataFrame:
     """``page_id``, visible ``text`` and its number of characters, one row per input row.
 
     NULL or empty pages give an empty text, and any mark-up is read without an
-    error, however deep it nests.  Other columns are ignored.
+    error, however deep it nests.  An empty table gives an empty one, repeated
+    rows each give theirs, and other columns are ignored.  ``table_padding`` is
+    that of :func:`render`.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in column_values(batches, 500):
-            texts = [render(x.as_py()) for x in batch.column(1)]
+            texts = [render(x.as_py(), table_padding) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["page_id", "text", "n_chars"],

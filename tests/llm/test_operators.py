@@ -187,6 +187,38 @@ def test_deep_and_broken_pages_render_whole():
     assert wide.count("b") == 500 and len(wide) < 10_000
 
 
+def test_hidden_parts_stay_hidden_at_any_depth():
+    for depth in (0, 250, 255, 256, 257, 5000):
+        page = "<div>" * depth + "<div hidden>no<b>no</b>no<i>no</i>no</div>yes" + "</div>" * depth + "<p>end"
+        assert html_text.render(page).split() == ["yes", "end"], depth
+    for page in ("<p><table><td>" + "<b>" * 50_000 + "<h1>x" * 50_000, "<i><td>" + "<b>" * 50_000 + "</i>" * 50_000, "<blockquote>x" * 20_000):
+        assert len(html_text.render(page)) < 3_000_000
+
+
+def test_cells_that_span_keep_columns_aligned():
+    page = """<table><caption>Sales of the year, by region and half<tr><th rowspan=2>Region<th colspan=2>Half<th>Note
+    <tr><th>first<th>second<th>of the auditors<tr><td>North<td>1<td>2<td>a<tr><td colspan=3>none in the South, as there was no shop<td>b</table>"""
+    assert html_text.render(page).split("\n") == [
+        "Sales of the year, by region and half",
+        "Region  Half                             Note",
+        "        first  second                    of the auditors",
+        "North   1      2                         a",
+        "none in the South, as there was no shop  b",
+    ]
+    assert html_text.render("<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>") == "a  b\n   c\nd  e"
+
+
+def test_wide_cells_are_aligned_within_the_padding():
+    page = f"<table><tr><td>{'w' * 300}<td>x<tr><td>a<td>b</table>"
+    assert html_text.render(page) == f"{'w' * 300}  x\na{' ' * 301}b"
+    assert html_text.render(page, table_padding=800) == f"{'w' * 300}  x\na  b"
+
+
+def test_fields_show_their_values():
+    page = "Name<input value='Ann &amp; Bo'><input type=Submit value=Send>now<input type=hidden value=no><input type=checkbox value=no><input type=password value=no>"
+    assert html_text.render(page) == "Name Ann & Bo Send now"
+
+
 RULES = (urls.AddressRule("block", "bad.example/"), urls.AddressRule("allow", "good.example/"), urls.AddressRule("allow", "bad.example/ok/"))
 
 
