@@ -36,6 +36,8 @@ _GROUP_BEFORE = re.compile(r"(?<![0-9])[0-9]{1,4}[\x20().-]{1,2}\Z")
 _GROUP_AFTER = re.compile(r"[\x20().-]{1,2}[0-9]{1,4}(?![0-9])")
 _LOOSE_PHONE = re.compile(r"[+(0-9][\x20().0-9+/-]+[0-9]")
 _LOOSE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+\x20?@\x20?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
+#: With spaces around the dots, or with dots in brackets so that it isn't taken for a link.
+_LOOSE_IP = re.compile(r"(?<![0-9])(?<![0-9][.])[0-9]{1,3}(?:(?:\x20\.\x20|\[\.\]|\.)[0-9]{1,3}){3}(?![0-9])(?!\.[0-9])")
 _DOMAIN_REST = re.compile(r"(?:(?<=@)\x20)?[A-Za-z0-9.-]*+")
 
 Span = tuple[str, int, int]
@@ -107,6 +109,14 @@ def _address(text: str, start: int, end: int) -> tuple[int, int] | None:
     return None
 
 
+def _ip_address(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The IP address that makes up most of a span."""
+    for m in _LOOSE_IP.finditer(text, max(0, start - 25), end + 25):
+        if 2 * (min(m.end(), end) - max(m.start(), start)) > end - start and all(int(p) <= 255 for p in _DIGITS.findall(m[0])):
+            return [m.span()]
+    return []
+
+
 def _numbers(kind: str, text: str, groups: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """The numbers of a kind made of neighbouring digit groups: as many digits as possible in as few numbers."""
     best: list[tuple[int, int, list[tuple[int, int]]]] = [(0, 0, [])]
@@ -136,8 +146,8 @@ def settled(kind: str, text: str, start: int, end: int, known: Sequence[Span] =
     if kind == "email":
         place = _address(text, start, end)
         return [place] if place else []
-    if kind not in _JOINT:
-        return []
+    if kind == "ip":
+        return _ip_address(text, start, end)
     # No number has more than 19 digits, so longer runs needn't be followed to their ends.
     a = start - len(_LAST_DIGITS.search(text[max(0, start - 20) : start])[0]) if _DIGIT.match(text, start) else start
     b = _DIGITS.match(text, end, end + 20) if _DIGIT.match(text, end - 1) else None
@@ -160,8 +170,8 @@ def settled(kind: str, text: str, start: int, end: int, known: Sequence[Span] =
 def open_regions(text: str, known: Sequence[Span], context: int) -> list[tuple[int, int]]:
     """Stretches that may hold data beyond the ``known`` spans, with some context.
 
-    They have an @ or at least 9 digits outside of known spans, which every
-    plausible span needs.  An address is never cut.
+    They have an @, an IP address or at least 9 digits outside of known spans,
+    as every plausible span has.  An address is never cut.
     """
     regions = []
     for m in _REGION.finditer(text):
@@ -171,7 +181,7 @@ def open_regions(text: str, known: Sequence[Span], context: int) -> list[tuple[i
             rest.append(text[at : max(at, start)])
             at = max(at, end)
         left = "".join([*rest, text[at : m.end()]])
-        if "@" in left or len(_DIGIT.findall(left)) >= 9:
+        if "@" in left or len(_DIGIT.findall(left)) >= 9 or _LOOSE_IP.search(left):
             start = _before(text, m.start() - (text[max(0, m.start() - 1) : m.start() + 1] == " @"))
             end = _DOMAIN_REST.match(text, m.end()).end()
             regions.append((max(0, start - context), min(len(text), end + context)))
@@ -218,6 +228,8 @@ def _loosened(text: str, spans: list[Span], variant: int) -> tuple[str, list[Spa
             value = value[value.find("(") :] if "(" in value else "00" + value[1:]
         elif variant == 1 and kind == "email":
             value = value.replace("@", " @ ")
+        elif variant and kind == "ip":
+            value = value.replace(".", " . " if variant == 1 else "[.]")
         out += [text[at:start], value]
         size += start - at
         moved.append((kind, size, size + len(value)))
@@ -228,7 +240,7 @@ def _loosened(text: str, spans: list[Span], variant: int) -> tuple[str, list[Spa
 
 def _undecided(text: str) -> bool:
     """Whether a text without pattern matches looks like data all the same; its label isn't known."""
-    if _LOOSE_EMAIL.search(text) or any(_has_form("phone", m[0]) for m in _LOOSE_PHONE.finditer(text)):
+    if _LOOSE_EMAIL.search(text) or _LOOSE_IP.search(text) or any(_has_form("phone", m[0]) for m in _LOOSE_PHONE.finditer(text)):
         return True
     # The model can't see check digits, so it learns a card's form only and settled() checks the digits.
     return any(len(_DIGIT.findall(m[0])) >= 13 for m in _CARD.finditer(text))

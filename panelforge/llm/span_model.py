@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 _N_CHARS = 98  # padding, other characters, line ends and printable ASCII
+_SHORT = 4096  # characters of a text that is decoded together with others
 
 
 @dataclass(frozen=True)
@@ -118,55 +119,92 @@ class SpanModel:
     def decode(self, texts: Sequence[str], at_once: int = 512) -> Iterator[list[tuple[int, int, int]]]:
         """(kind, start, end) of the spans in each text.
 
-        Long texts are read in overlapping windows.  A character takes its
-        scores from the window that shows most around it, and one best path
-        through the whole text then settles all spans together.
+        Texts are read in overlapping windows.  A character takes its scores
+        from the window that shows most around it, and one best path through
+        the whole text then settles all spans together.  Short texts go
+        through together; a long one goes alone and piece by piece, which
+        takes some ten bytes for each of its characters.
         """
-        size, step = self.settings.window, self.settings.window - self.settings.overlap
-        for first in range(0, len(texts), at_once):
-            group = [_ids(t) for t in texts[first : first + at_once]]
-            cuts = [(i, a) for i, x in enumerate(group) for a in range(0, max(len(x) - self.settings.overlap, 1), step)]
-            scores = [np.zeros((len(x), len(self.weights["bias"])), np.float32) for x in group]
-            for k in range(0, len(cuts), at_once):
-                part = cuts[k : k + at_once]
-                ids = np.zeros((len(part), size), np.int64)
-                for row, (i, a) in enumerate(part):
-                    piece = group[i][a : a + size]
-                    ids[row, : len(piece)] = piece
-                found = self.tag_scores(ids)
-                for row, (i, a) in enumerate(part):
-                    skip = self.settings.overlap // 2 if a else 0
-                    scores[i][a + skip : a + size] = found[skip : len(group[i]) - a, row]
-            yield from self._best_spans(scores)
-
-    def _best_spans(self, scores: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
-        """Viterbi over texts of about equal length together; padding must lie outside of spans."""
-        move = self.weights["move"] + _allowed(len(self.weights["bias"]))
-        result: list[list[tuple[int, int, int]]] = [[] for _ in scores]
-        order = sorted(range(len(scores)), key=lambda i: len(scores[i]))
+        short: list[np.ndarray] = []
+        for text in texts:
+            if len(text) > _SHORT or len(short) == at_once:
+                yield from self._short_spans(short)
+                short = []
+            if len(text) > _SHORT:
+                yield _spans(self._best_tags(self._pieces(text, at_once))[0])
+            else:
+                short.append(_ids(text))
+        yield from self._short_spans(short)
+
+    def _short_spans(self, group: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
+        """Spans of short texts, of which those of about equal length are settled together; padding lies outside of spans."""
+        result: list[list[tuple[int, int, int]]] = [[] for _ in group]
+        order = sorted((i for i, x in enumerate(group) if len(x)), key=lambda i: len(group[i]))
         for k in range(0, len(order), 64):
             part = order[k : k + 64]
-            longest = len(scores[part[-1]])
-            if not longest:
-                continue
-            padded = np.full((longest, len(part), move.shape[0]), -1e4, np.float32)
+            padded = np.full((len(group[part[-1]]), len(part), len(self.weights["bias"])), -1e4, np.float32)
             padded[:, :, 0] = 0
-            for row, i in enumerate(part):
-                padded[: len(scores[i]), row] = scores[i]
-            padded[0, :, 2::2] = -1e4
-            best, came = padded[0], np.zeros(padded.shape, np.int8)
-            for t in range(1, longest):
-                ways = best[:, :, None] + move
-                came[t] = ways.argmax(1)
-                best = ways.max(1) + padded[t]
-            tags = np.empty((longest, len(part)), np.int64)
-            tags[-1] = best.argmax(1)
-            for t in range(longest - 1, 0, -1):
-                tags[t - 1] = came[t, np.arange(len(part)), tags[t]]
-            for row, i in enumerate(part):
-                result[i] = _spans(tags[: len(scores[i]), row])
+            for row, scores in enumerate(self._scores([group[i] for i in part])):
+                padded[: len(scores), row] = scores
+            for i, tags in zip(part, self._best_tags([padded]), strict=True):
+                result[i] = _spans(tags[: len(group[i])])
         return result
 
+    def _scores(self, group: list[np.ndarray], at_once: int = 512) -> list[np.ndarray]:
+        """Scores (characters, tags) of whole texts."""
+        size, step = self.settings.window, self.settings.window - self.settings.overlap
+        cuts = [(i, a) for i, x in enumerate(group) for a in range(0, max(len(x) - self.settings.overlap, 1), step)]
+        scores = [np.zeros((len(x), len(self.weights["bias"])), np.float32) for x in group]
+        for k in range(0, len(cuts), at_once):
+            part = cuts[k : k + at_once]
+            ids = np.zeros((len(part), size), np.int64)
+            for row, (i, a) in enumerate(part):
+                piece = group[i][a : a + size]
+                ids[row, : len(piece)] = piece
+            found = self.tag_scores(ids)
+            for row, (i, a) in enumerate(part):
+                skip = self.settings.overlap // 2 if a else 0
+                scores[i][a + skip : a + size] = found[skip : len(group[i]) - a, row]
+        return scores
+
+    def _pieces(self, text: str, windows: int) -> Iterator[np.ndarray]:
+        """Scores of a long text, one piece after another, equal to those of the whole text at once."""
+        step = self.settings.window - self.settings.overlap
+        length, margin = windows * step, self.settings.window
+        for start in range(0, len(text), length):
+            # Pieces start where a window does, and take in the windows that reach over their ends.
+            first = max(0, start - -(-margin // step) * step)
+            scores = self._scores([_ids(text[first : start + length + margin])])[0]
+            yield scores[start - first : start - first + length, None]
+
+    def _best_tags(self, pieces: Iterable[np.ndarray]) -> np.ndarray:
+        """Tags (texts, characters) of the best path through scores that come in pieces (characters, texts, tags)."""
+        move = self.weights["move"] + _allowed(len(self.weights["bias"]))
+        inner = np.where(np.arange(len(move)) % 2 + (np.arange(len(move)) == 0), 0, -1e4).astype(np.float32)
+        best, came = None, []
+        for piece in pieces:
+            back = np.zeros(piece.shape, np.int8)
+            for t, score in enumerate(piece):
+                if best is None:
+                    best = score + inner  # no text starts within a span
+                    continue
+                ways = best[:, :, None] + move
+                back[t] = ways.argmax(1)
+                best = ways.max(1) + score
+            # Only differences count, and small numbers keep their precision.
+            best = best - best.max(1, keepdims=True)
+            came.append(back)
+        rows = np.arange(len(best))
+        tag = best.argmax(1)
+        tags = np.empty((len(best), sum(map(len, came))), np.int8)
+        at = tags.shape[1]
+        for back in reversed(came):
+            for step in back[::-1]:
+                at -= 1
+                tags[:, at] = tag
+                tag = step[rows, tag]
+        return tags
+
 
 def _spans(tags: np.ndarray) -> list[tuple[int, int, int]]:
     out = []

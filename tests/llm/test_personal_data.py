@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelforge.llm import span_model
 from panelforge.llm.personal_data import KINDS, added_spans, find_personal_data, fit_personal_data_model, pattern_spans, written
-from panelforge.llm.span_model import SpanSettings
+from panelforge.llm.span_model import SpanSettings, train_span_model
 
 
 def _luhn(digits):
@@ -97,3 +100,71 @@ def test_addresses_with_spaces_are_found_whole():
     address = "firstname.middlename.lastname @ companyname-group.department.example.com"
     for found in (address, "lastname @ companyname", "name @ company"):
         assert _marked(f"write to {address}, please", ("email", found)) == [("email", address)]
+
+
+def test_loose_ip_addresses_take_their_whole_form():
+    for address in ("10 . 20 . 30 . 40", "10[.]20[.]30[.]40"):
+        for found in (address, address[1:-1]):
+            assert _marked(f"from {address}, twice", ("ip", found)) == [("ip", address)]
+    assert _marked("from 10 . 20 . 300 . 40", ("ip", "10 . 20 . 300 . 40")) == []
+
+
+def _settled_model(seed=1):
+    rng = np.random.default_rng(seed)
+    windows = []
+    for i in range(300):
+        before, value, after = f"word {i} at ", ".".join(map(str, rng.integers(1, 255, 4))), " and more word 7 at"
+        windows.append((before + value + after, "0" * len(before) + "3" + "4" * (len(value) - 1) + "0" * len(after)))
+    return train_span_model(windows, 9, SpanSettings(steps=120))
+
+
+def test_long_texts_are_decoded_in_pieces_like_whole_ones(monkeypatch):
+    model = _settled_model()
+    text = "".join(f"word {i} at {i % 250}.{i % 97}.{i % 31}.{i % 7} and more " for i in range(300))
+    whole = model.decode([text[:4000], text])
+    first, pieces = list(whole)
+    monkeypatch.setattr(span_model, "_SHORT", 10**9)
+    assert list(model.decode([text[:4000], text])) == [first, pieces]
+    monkeypatch.setattr(span_model, "_SHORT", 10)
+    assert list(model.decode([text[:4000], "", text], at_once=3)) == [first, [], pieces]
+    assert len(pieces) > 100
+
+
+def test_long_digit_runs_take_little_memory():
+    model = _settled_model()
+    tracemalloc.start()
+    list(model.decode(["1 2"] * 70 + ["7" * 50_000]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
+
+
+@pytest.fixture(scope="module")
+def learnt(spark, prose):
+    """A model trained on made-up texts that hold all four kinds in their plain forms."""
+    rng = random.Random(3)
+    rows = [f"{prose(i, 9)} {_made_up(rng, KINDS[i % 4])} {prose(i + 700, 12)}" for i in range(1200)]
+    return fit_personal_data_model(spark.createDataFrame([(t,) for t in rows], "text string"))
+
+
+def _made_up(rng, kind, loose=False):
+    if kind == "email":
+        return f"{rng.choice(['ann', 'bo', 'cy'])}.{rng.randint(1, 999)}{' @ ' if loose else '@'}mail{rng.randint(1, 99)}.example.com"
+    if kind == "ip":
+        return rng.choice([" . ", "[.]"] if loose else ["."]).join(str(rng.randint(1, 255)) for _ in range(4))
+    if kind == "phone":
+        return f"{'' if loose else '+'}{rng.randint(1, 99)} ({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    digits = "4" + "".join(rng.choice("0123456789") for _ in range(14))
+    digits += next(d for d in "0123456789" if _luhn(digits + d))
+    # The pattern takes a year after the number with it, and its check then fails.
+    return digits + (" 2031" if loose else "")
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_model_adds_most_loose_forms_of_each_kind(learnt, prose, kind):
+    rng = random.Random(4)
+    texts = [f"{prose(i + 5000, 10)} {_made_up(rng, kind, loose=True)} {prose(i + 6000, 10)}" for i in range(100)]
+    known = [pattern_spans(t) for t in texts]
+    assert not any(known)
+    found = added_spans(texts, known, learnt)
+    assert sum(any(k == kind for k, _, _ in spans) for spans in found) >= 80
