@@ -58,7 +58,9 @@ def _records(page_id, url: str, payload: bytes, refers_to, record: str, chunk_by
         return
     chunks = payload_chunks(payload, chunk_bytes)
     segmented = len(payload) > chunk_bytes or _VERSION in payload
+    done = 0
     for number, chunk in enumerate(chunks, 1):
+        done += len(chunk)
         kind, http = ("response", _HTTP) if number == 1 else ("continuation", b"")
         own_id = record if number == 1 else f"{record}:{number}"
         head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{own_id}>\r\n{shared}"
@@ -68,6 +70,8 @@ def _records(page_id, url: str, payload: bytes, refers_to, record: str, chunk_by
             head += f"WARC-Segment-Origin-ID: <{record}>\r\n"
         if segmented:
             head += f"WARC-Segment-Number: {number}\r\n"
+            if number > 1 and done == len(payload):
+                head += f"WARC-Segment-Total-Length: {len(_HTTP) + len(payload)}\r\n"
         yield b"%sContent-Length: %d\r\n\r\n%s%s" % (head.encode(), len(http) + len(chunk), http, chunk)
 
 

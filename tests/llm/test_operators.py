@@ -161,6 +161,31 @@ def test_archives_give_every_payload_back(spark, tmp_path, prose):
     assert warc.read_payload_digests(spark, str(tmp_path / "none-at-all")).count() == 0
 
 
+def test_archives_follow_the_format(spark, tmp_path, prose):
+    """Read by the format's own rules: version line, headers, a block of the stated length, two empty lines."""
+    bodies = [prose(1, 30_000), "short", "", "a WARC/1.1 b"]
+    frame = spark.createDataFrame(list(enumerate(bodies)), "page_id long, html string").selectExpr("*", "concat('http://a.b/', page_id) AS url")
+    warc.write_warc(frame.coalesce(1), str(tmp_path / "plain"), compression="none")
+    payloads, totals = defaultdict(bytes), {}
+    for file in (tmp_path / "plain").glob("part-*"):
+        data = file.read_bytes()
+        while data:
+            head, _, data = data.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            size = int(fields["Content-Length"])
+            block, data = data[:size], data[size:]
+            assert version == "WARC/1.1" and len(block) == size and data.startswith(b"\r\n\r\n")
+            data = data[4:]
+            record = fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"])
+            assert (fields["WARC-Type"] == "continuation") == ("WARC-Segment-Origin-ID" in fields)
+            payloads[record] += block
+            if "WARC-Segment-Total-Length" in fields:
+                totals[record] = int(fields["WARC-Segment-Total-Length"])
+    assert sorted(p.partition(b"\r\n\r\n")[2].decode() for p in payloads.values()) == sorted(bodies)
+    assert len(totals) == 2 and all(len(payloads[r]) == n for r, n in totals.items())
+
+
 def test_pages_render_by_block_list_and_table():
     page = """<html><head><title>T</title><style>p{}</style></head><body><h1>Head  line</h1><p>One <b>two</b>
     three<p hidden>gone<p style="display: none">gone<p>a&amp;b<br>c<ul><li>x<li>y<ol start=3><li>z</ol></ul>
