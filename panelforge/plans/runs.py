@@ -16,7 +16,7 @@ from panelforge.plans.catalogue import CATALOGUE, ENABLED_DAILY, MINUTE_FACTORS,
 from panelforge.plans.compute import compute_long, compute_minute
 from panelforge.plans.frames import DateLike, as_date, date_range_predicate, filter_date_range
 from panelforge.plans.minute import bars_before
-from panelforge.plans.refresh import changed_ranges, late_dates, minute_warm_sessions, refresh_long, warm_reach
+from panelforge.plans.refresh import changed_minute_ranges, changed_ranges, late_dates, minute_warm_sessions, refresh_long, warm_reach
 from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MarketTables
 
@@ -148,9 +148,8 @@ def reprocess_late_bars(
     """Fold bars received after ``received_until`` into stores built before them.
 
     The dates that a late bar can change, through windows and date means, are
-    recomputed with warm windows and replaced in the daily ``store``; others aren't written.  In
-    ``minute_store``, where given, every date from the earliest late minute
-    bar on is.  Returns the earliest trade date of a late bar, or None when no bar arrived late.
+    recomputed with warm windows and replaced in the daily ``store``, and in
+    ``minute_store`` where given; dates beyond aren't written.  Returns the earliest trade date of a late bar, or None when no bar arrived late.
     """
     late = late_dates(tables, received_until)
     if not any(late.values()):
@@ -160,5 +159,6 @@ def reprocess_late_bars(
         for start, end in changed_ranges(tables, names, late, catalogue):
             refresh(tables, store, names, start, end, catalogue)
     if minute_store is not None and late["stock_min_bar"]:
-        refresh_minute(tables, minute_store, None, late["stock_min_bar"][0], None)
+        for start, end in changed_minute_ranges(tables, received_until, bars_before(factor_steps(catalogue, MINUTE_FACTORS))):
+            refresh_minute(tables, minute_store, None, start, end, catalogue)
     return min(dates[0] for dates in late.values() if dates)
