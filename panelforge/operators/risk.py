@@ -158,6 +158,33 @@ def framed_moments(values: ColumnLike, frame: WindowSpec) -> dict[str, Column]:
     return {"_n": F.count(r).over(frame), "_s1": F.sum(r).over(frame), "_s2": F.sum(r * r).over(frame)}
 
 
+def block_moments(values: ColumnLike, rows: int, keys: tuple[str, ...]) -> list[dict[str, Column]]:
+    """Stages that give the moments of each trailing frame of ``rows`` rows at a constant cost per row.
+
+    The series is cut into blocks of ``rows`` rows by ``pos``.  A frame is the
+    end of one block and the beginning of the next, so two running sums, one
+    from either end of a block, answer all frames.  Nothing is subtracted, and
+    quiet stretches after large values keep their precision.  ``keys``
+    partition the series; the results are those of :func:`framed_moments`.
+    """
+    r = as_column(values)
+    block = Window.partitionBy(*keys, "_block")
+    begun = framed_moments(r, block.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))
+    ended = framed_moments(r, block.orderBy(F.col("pos").desc()).rowsBetween(Window.unboundedPreceding, 0))
+    series = Window.partitionBy(*keys).orderBy("_block", "pos")
+    split = F.col("pos") % rows != rows - 1  # else the frame is a whole block
+
+    def both(name: str) -> Column:
+        before = F.when(split, F.lag(f"{name}_end", rows - 1).over(series))
+        return F.coalesce(F.col(f"{name}_begin") + before, F.col(f"{name}_begin"), before)
+
+    return [
+        {f"{n}_begin": c for n, c in begun.items()},
+        {f"{n}_end": c for n, c in ended.items()},
+        {n: both(n) for n in begun},
+    ]
+
+
 def moments_mean_and_deviation(
     n: ColumnLike = "_n", s1: ColumnLike = "_s1", s2: ColumnLike = "_s2"
 ) -> tuple[Column, Column]:
@@ -209,21 +236,23 @@ def tail_risk(
     ``ret`` is the clipped ``lag``-bar return.  Mean and deviation come from
     the count, sum and sum of squares of one frame of ``rows`` bars (fewer at
     the start of a series); a single bar has no deviation, so both risk
-    values are NULL there.  The lag and the three frame sums are columns of
-    their own, so each is computed once per bar.
+    values are NULL there.  The frame sums come from :func:`block_moments`,
+    whose cost doesn't grow with ``rows``.
     """
 
     def stages(window: WindowSpec, pos: Column) -> list[dict[str, Column]]:
         mu, sigma = moments_mean_and_deviation()
+        series = Window.partitionBy("symbol", "_chunk").orderBy("_block", "pos")
         return [
-            {"_earlier": F.lag("close", lag).over(window)},
+            {"_block": F.floor(pos / rows)},
+            {"_earlier": F.lag("close", lag).over(series)},
             {"ret": clip_return("close", "_earlier")},
-            framed_moments("ret", window.rowsBetween(1 - rows, 0)),
+            *block_moments("ret", rows, ("symbol", "_chunk")),
             {"var": var_from(mu, sigma, confidence), "cvar": cvar_from(mu, sigma, confidence)},
         ]
 
     out = across_sessions(bars, stages, halo=lag + rows - 1, chunk_rows=chunk_rows)
-    return out.drop("_earlier", "_n", "_s1", "_s2")
+    return out.select(*[c for c in out.columns if not c.startswith("_")])
 
 
 def rolling_stat_across_sessions(
