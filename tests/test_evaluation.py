@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from panelforge.jobs import evaluation
 from panelforge.operators.evaluation import correlation_summary, next_day_returns, quantile_backtest, rank_correlation, store_differences
+from panelforge.operators.ranking import with_ranks
 from panelforge.sources.market import MarketTables
 from panelforge.sources.session_index import count_sessions
 
@@ -42,6 +44,15 @@ def test_rank_correlation(spark):
     assert summary["f"] == (0.5, None, None)
 
 
+def test_ranks_equal_those_of_one_sorted_list(spark):
+    """Half of the values are zero, and every group spans several partitions."""
+    rows = [(g, 0.0 if i % 2 else float(i * 7 % 60)) for g in "ab" for i in range(400)] + [("c", -0.0), ("c", 0.0), ("d", 1.0)]
+    got = with_ranks(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "rank").collect()
+    want = pd.DataFrame(rows, columns=["g", "v"])
+    want["rank"] = want.groupby("g")["v"].rank()
+    assert sorted((r.g, r.v, r["rank"]) for r in got) == sorted(want.itertuples(index=False, name=None))
+
+
 def test_positions_span_partitions(spark):
     n = 500
     rows = [("f", f"s{i:03d}", DAY, float(i // 2)) for i in range(n)]
