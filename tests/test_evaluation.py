@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelforge.jobs import evaluation
 from panelforge.operators.evaluation import correlation_summary, next_day_returns, quantile_backtest, rank_correlation, store_differences
+from panelforge.operators.joins import join_daily_panels
 from panelforge.operators.ranking import with_ranks
 from panelforge.sources.market import MarketTables
 from panelforge.sources.session_index import count_sessions
@@ -53,6 +54,30 @@ def test_ranks_equal_those_of_one_sorted_list(spark):
     assert sorted((r.g, r.v, r["rank"]) for r in got) == sorted(want.itertuples(index=False, name=None))
 
 
+def _shuffles(spark, make):
+    """Shuffles planned for ``make``'s frame when nothing is small enough to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return make()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_ranks_shuffle_the_values_once(spark):
+    values, returns = _values(spark, ("f", "a", DAY, 1.0)), _returns(spark, DAY, {"a": 0.1})
+    pairs = lambda: join_daily_panels(values, returns, section="factor")
+    section = ["factor", "trade_date", "part"]
+    assert _shuffles(spark, lambda: with_ranks(with_ranks(pairs(), section, "value", "a"), section, "ret", "b")) == 1
+
+
+def test_panels_joined_by_section_equal_a_plain_join(spark):
+    values = _values(spark, ("f", "a", DAY, 1.0), ("g", "a", DAY, None), ("f", "b", DAY, 2.0), ("f", "a", NEXT, 3.0), (None, "a", DAY, 4.0))
+    returns = _returns(spark, DAY, {"a": 0.1, "c": 0.2})
+    want = sorted(map(str, join_daily_panels(values, returns).collect()))
+    assert sorted(map(str, join_daily_panels(values, returns, section="factor").drop("part").collect())) == want
+
+
 def test_positions_span_partitions(spark):
     n = 500
     rows = [("f", f"s{i:03d}", DAY, float(i // 2)) for i in range(n)]

@@ -173,3 +173,20 @@ def test_clip_and_ratio(spark):
     got = df.select(clip_values("a", -1, 1).alias("c"), safe_ratio("a", "b").alias("r")).collect()
     assert [r.c for r in got] == [1.0, -1.0, None]
     assert [r.r for r in got] == [None, -2.5, None]
+
+
+def test_chains_with_several_date_means_write_no_factor_columns(spark, monkeypatch):
+    """The inputs are written once, and of the factors only their date means."""
+    written = []
+
+    def record(frame, purpose):
+        written.append((purpose, frame.columns))
+        return frame
+
+    monkeypatch.setattr("panelforge.plans.catalogue.staged", record)
+    monkeypatch.setattr("panelforge.operators.cross_section.staged", record)
+    bars = spark.createDataFrame([("a", dt.date(2024, 1, 2), 1.0, 2.0)], "symbol string, trade_date date, open double, close double")
+    out = add_factors(bars, ["interDayReturnReverse_std20"])
+    assert out.count() == 1
+    assert written[0] == ("factor-inputs", bars.columns)
+    assert len(written) > 2 and {purpose for purpose, _ in written[1:]} == {"date-means"}
