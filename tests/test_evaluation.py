@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelforge.jobs import evaluation
 from panelforge.operators.evaluation import correlation_summary, next_day_returns, quantile_backtest, rank_correlation, store_differences
 from panelforge.operators.joins import join_daily_panels
-from panelforge.operators.ranking import with_ranks
+from panelforge.operators.ranking import with_positions, with_ranks
 from panelforge.sources.market import MarketTables
 from panelforge.sources.session_index import count_sessions
 
@@ -64,11 +64,12 @@ def _shuffles(spark, make):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-def test_ranks_shuffle_the_values_once(spark):
+def test_ranks_and_positions_shuffle_the_values_once(spark):
     values, returns = _values(spark, ("f", "a", DAY, 1.0)), _returns(spark, DAY, {"a": 0.1})
     pairs = lambda: join_daily_panels(values, returns, section="factor")
     section = ["factor", "trade_date", "part"]
     assert _shuffles(spark, lambda: with_ranks(with_ranks(pairs(), section, "value", "a"), section, "ret", "b")) == 1
+    assert _shuffles(spark, lambda: with_positions(pairs(), section, ["value", "symbol"], "position", "size")) == 1
 
 
 def test_panels_joined_by_section_equal_a_plain_join(spark):
