@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import safe_ratio
@@ -21,21 +21,20 @@ def neutral_values(
     groups' means are taken off.  A rest below 1e-9 times the fit's largest value is rounding, and becomes 0.
 
     With a constant per group, the slope follows from each group's own spread.
-    So the fit needs one row of sums per group, combined map-side; a date's rows are never gathered.
+    A fit has at most one row per listed symbol.  Rows that already lie by some of ``within`` aren't shuffled.
     """
     x, y, g = F.col(exposure).cast("double"), F.col(value), F.col(group)
     used = x.isNotNull() & y.isNotNull()
-    keys = [*within, "_no_group", "_group"]
-    rows = df.withColumns({"_no_group": g.isNull(), "_group": F.coalesce(g.cast("string"), F.lit(""))})
-    n = F.count(F.lit(1))
-    groups = rows.where(used).groupBy(*keys).agg(
-        F.avg(x).alias("_mean_x"), F.avg(y).alias("_mean_y"), F.max(F.abs(y)).alias("_largest"),
-        (n * F.covar_pop(x, y)).alias("_xy"), (n * F.var_pop(x)).alias("_xx"),
+    for k in within:
+        used = used & F.col(k).isNotNull()
+    of_fit, of_group = Window.partitionBy(*within), Window.partitionBy(*within, g)
+    centred = {"_dx": F.when(used, x) - F.avg(F.when(used, x)).over(of_group), "_dy": F.when(used, y) - F.avg(F.when(used, y)).over(of_group)}
+    rows = df.select("*", *[c.alias(n) for n, c in centred.items()])
+    dx, dy = F.col("_dx"), F.col("_dy")
+    fitted = rows.select(
+        "*", F.sum(dx * dy).over(of_fit).alias("_xy"), F.sum(dx * dx).over(of_fit).alias("_xx"),
+        F.max(F.when(used, F.abs(y))).over(of_fit).alias("_largest"),
     )
-    fits = groups.groupBy(*within).agg(
-        F.coalesce(safe_ratio(F.sum("_xy"), F.sum("_xx")), F.lit(0.0)).alias("_slope"), F.max("_largest").alias("_largest")
-    )
-    known = groups.drop("_largest", "_xy", "_xx").join(fits, list(within))
-    rest = y - F.col("_mean_y") - F.col("_slope") * (x - F.col("_mean_x"))
+    rest = dy - F.coalesce(safe_ratio("_xy", "_xx"), F.lit(0.0)) * dx
     left = F.when(used, F.when(F.abs(rest) < 1e-9 * F.col("_largest"), 0.0).otherwise(rest))
-    return rows.join(known, keys, "left").select(*df.columns, left.alias(out))
+    return fitted.select(*df.columns, left.alias(out))

@@ -41,6 +41,12 @@ def test_rest_equals_that_of_a_dense_fit(spark):
     assert got["none", 0, "s1"] is None
 
 
+def test_rows_laid_out_by_date_are_not_shuffled_again(spark):
+    rows = spark.createDataFrame([("f", 1, "s", 1.0, 2.0, "g")], SCHEMA).repartition("trade_date")
+    plan = neutral_values(rows, "value", "size", "industry")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_neutral_exposures_of_the_store_match_their_sql(spark, duck, tiny_dir):
     got = {tuple(r)[:3]: r.neutral for r in evaluation.factor_neutral_exposures(spark, tiny_dir).collect()}
     want = {r[:3]: r[3] for r in duck(tiny_dir).execute(evaluation.FACTOR_NEUTRAL_EXPOSURES_SQL).fetchall()}
