@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from panelforge.operators.risk import chunked_with_halo
 from panelforge.sources.market import MINUTE_BAR_SCHEMA, clean_minute_bars
 
 
@@ -25,3 +26,8 @@ def shuffle_partitions(spark):
 
 def test_clean_minute_bars_are_not_merged_into_few_tasks(spark):
     assert tasks(clean_minute_bars(made_up_feed(spark))) > shuffle_partitions(spark)
+
+
+def test_chunks_of_a_series_are_spread_over_more_tasks_than_other_shuffles(spark):
+    bars = clean_minute_bars(made_up_feed(spark)).select("symbol", "trade_date", "trade_time", "close")
+    assert tasks(chunked_with_halo(bars, 1, chunk_rows=4)) > shuffle_partitions(spark)
