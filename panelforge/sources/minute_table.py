@@ -63,9 +63,11 @@ class MinuteTable:
         self.index.recount(self.read(), bars.select("symbol", "trade_date").distinct())
 
     def _merge(self, name: str, schema, new: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        # One row per month of the new rows.
-        months = F.broadcast(new.select("month").distinct())
-        merged = staged(merge(self._stored(name, schema).join(months, "month", "left_semi").unionByName(new)), f"merged-{name}")
+        """Write ``new``, rows that ``merge`` leaves as they are, together with those stored of the same months."""
+        merged = new
+        if path_exists(self.spark, f"{self.path}/{name}"):
+            months = F.broadcast(new.select("month").distinct())  # one row each
+            merged = staged(merge(self._stored(name, schema).join(months, "month", "left_semi").unionByName(new)), f"merged-{name}")
         by_month = merged.hint("rebalance", "month").sortWithinPartitions("month", *[c for c in MINUTE_KEYS if c in merged.columns])
         by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{self.path}/{name}")
 

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelforge.operators.risk import chunked_with_halo
+from panelforge.session import fresh_folder, staged
+from panelforge.sources import minute_table
 from panelforge.sources.market import MINUTE_BAR_SCHEMA, clean_minute_bars
 
 
@@ -31,3 +33,13 @@ def test_clean_minute_bars_are_not_merged_into_few_tasks(spark):
 def test_chunks_of_a_series_are_spread_over_more_tasks_than_other_shuffles(spark):
     bars = clean_minute_bars(made_up_feed(spark)).select("symbol", "trade_date", "trade_time", "close")
     assert tasks(chunked_with_halo(bars, 1, chunk_rows=4)) > shuffle_partitions(spark)
+
+
+def test_a_new_minute_table_takes_its_first_bars_as_they_are(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(minute_table, "staged", lambda frame, purpose: written.append(purpose) or staged(frame, purpose))
+    table = minute_table.MinuteTable(spark, fresh_folder(spark, "kept"))
+    table.fold(made_up_feed(spark, 3))
+    assert written == ["new-bars", "new-invalid"] and table.read().count() == 9
+    table.fold(made_up_feed(spark, 4))
+    assert "merged-bars" in written and table.read().count() == 12
