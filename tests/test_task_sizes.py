@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelforge.operators.risk import chunked_with_halo
 from panelforge.session import fresh_folder, staged
 from panelforge.sources import minute_table
+from panelforge.sources.factor_store import FactorStore
 from panelforge.sources.market import MINUTE_BAR_SCHEMA, clean_minute_bars
 
 
@@ -43,3 +44,14 @@ def test_a_new_minute_table_takes_its_first_bars_as_they_are(spark, monkeypatch)
     assert written == ["new-bars", "new-invalid"] and table.read().count() == 9
     table.fold(made_up_feed(spark, 4))
     assert "merged-bars" in written and table.read().count() == 12
+
+
+def test_an_upsert_lays_out_only_the_merged_rows(spark, monkeypatch):
+    store = FactorStore(spark, fresh_folder(spark, "store"))
+    rows = spark.range(12).selectExpr("'A.XA' AS symbol", "add_months(DATE '2024-01-05', int(id)) AS trade_date", "'f' AS factor", "1D AS value")
+    store.upsert(rows)
+    laid_out, stage = [], FactorStore._stage
+    monkeypatch.setattr(FactorStore, "_stage", lambda self, df, label: laid_out.append(label) or stage(self, df, label))
+    store.upsert(rows.withColumn("value", F.lit(2.0)))
+    assert laid_out == ["merge"]
+    assert [r.value for r in store.read().collect()] == [2.0] * 12
