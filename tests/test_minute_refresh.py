@@ -287,3 +287,14 @@ def test_minute_refresh_trims_history_per_symbol_exactly(spark):
     got = {(r.factor, r.symbol, r.trade_date, r.trade_time): r.value for r in store.read().collect()}
     assert got.keys() == want.keys()
     assert all(abs((got[k] or 0.0) - (want[k] or 0.0)) < 1e-12 for k in want)
+
+
+def test_needed_sessions_are_counted_once(spark):
+    """What a refresh reads them from are written sessions, not the raw bars again."""
+    from panelforge.plans.refresh import minute_warm_sessions
+
+    folder = fresh_folder(spark, "counted_once_input")
+    _raw_bars(spark, folder)
+    _, sessions = minute_warm_sessions(MarketTables(spark, folder), START, minute_history())
+    assert sessions.count() > 0
+    assert not [f for f in sessions.inputFiles() if "stock_min_bar" in f]
