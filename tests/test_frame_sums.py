@@ -47,4 +47,4 @@ def test_chunks_keep_all_shuffle_partitions(spark):
     """Merged by their few shuffled bytes, chunks would need far more memory in one task's windows."""
     bars = spark.createDataFrame([("a", 1, t, 1.0) for t in range(50)], "symbol string, trade_date int, trade_time int, close double")
     out = tail_risk(bars, lag=3, rows=4, chunk_rows=10)
-    assert out.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert out.rdd.getNumPartitions() == 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

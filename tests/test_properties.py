@@ -200,9 +200,9 @@ def test_tide_reduces_sessions_after_two_shuffles_of_the_minute_feed(spark, tiny
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # De-duplication on the bar key, then one shuffle by session for the window and the reduction.
-    assert len(exchanges) == 2
-    assert "trade_time" in exchanges[-1] and "trade_time" not in exchanges[0]
+    # One shuffle by session serves de-duplication, the window and the reduction.
+    assert len(exchanges) == 1
+    assert "trade_date" in exchanges[0] and "trade_time" not in exchanges[0]
 
 
 def test_no_task_gathers_the_rows_of_a_date(spark, tiny_dir):

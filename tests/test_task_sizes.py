@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from panelforge import session
 from panelforge.operators.risk import chunked_with_halo
 from panelforge.session import fresh_folder, staged
 from panelforge.sources import minute_table
@@ -36,6 +37,14 @@ def test_chunks_of_a_series_are_spread_over_more_tasks_than_other_shuffles(spark
     assert tasks(chunked_with_halo(bars, 1, chunk_rows=4)) > shuffle_partitions(spark)
 
 
+def test_larger_inputs_are_spread_over_more_tasks(spark, monkeypatch):
+    feed = staged(made_up_feed(spark), "feed")
+    size = session.input_bytes(feed)
+    assert size > 0
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_TASK", size / 100)
+    assert clean_minute_bars(feed).select(F.spark_partition_id()).distinct().count() > 4 * shuffle_partitions(spark)
+
+
 def test_a_new_minute_table_takes_its_first_bars_as_they_are(spark, monkeypatch):
     written = []
     monkeypatch.setattr(minute_table, "staged", lambda frame, purpose: written.append(purpose) or staged(frame, purpose))
